@@ -191,3 +191,79 @@ def calendar_rows_query(spark: SparkSession, folder: str, week_rule: str = "mond
     """Calendar dimension over the instalment due-date range."""
     days = date_spine_query(spark, folder)
     return calendar_from_dates(days, "day", week_rule, as_of)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+_TRIM = "regexp_replace({c}, '^[\\s\\x{{3000}}]+|[\\s\\x{{3000}}]+$', '', 'g')"
+_ISO_OK = ("(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+           "AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)")
+_ZODIAC = """CASE
+  WHEN {d} IS NULL THEN NULL
+  WHEN day({d}) <= [19, 18, 20, 19, 20, 21, 22, 22, 22, 23, 22, 21][month({d})]
+    THEN ['摩羯座', '水瓶座', '双鱼座', '白羊座', '金牛座', '双子座', '巨蟹座', '狮子座', '处女座', '天秤座', '天蝎座', '射手座'][month({d})]
+  ELSE ['摩羯座', '水瓶座', '双鱼座', '白羊座', '金牛座', '双子座', '巨蟹座', '狮子座', '处女座', '天秤座', '天蝎座', '射手座'][month({d}) % 12 + 1]
+END"""
+
+USER_ZODIAC_SQL = f"SELECT user_id, {_ZODIAC.format(d='birth_date')} AS star_sign FROM user_det"
+
+CODE_TAIL_SQL = """
+SELECT id, CASE WHEN channel_code IS NULL THEN NULL
+                ELSE concat(left(channel_code, 1), lower(substr(channel_code, 2))) END AS code_tail
+FROM channel_info
+"""
+
+ISO_DATE_CHECK_SQL = f"""
+SELECT value, {_ISO_OK.format(c='value')} AS valid,
+       CASE WHEN {_ISO_OK.format(c='value')} THEN CAST(try_strptime(value, '%Y-%m-%d') AS DATE) END AS parsed
+FROM (SELECT DISTINCT id_expire_date AS value FROM user_det WHERE id_expire_date IS NOT NULL)
+"""
+
+_EXPIRY = ("CASE WHEN {c} IS NULL OR {c} = '' OR {c} = '长期' OR starts_with({c}, '0000-00-00') THEN NULL "
+           "ELSE CAST(strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+EXPIRY_DATE_SQL = f"""
+SELECT user_id, id_expire_date AS id_expire_date_raw, {_EXPIRY.format(c='id_expire_date')} AS id_expire_date
+FROM user_det
+"""
+
+USER_DIMENSION_SQL = f"""
+WITH prov AS (SELECT * FROM dict_provinces
+              QUALIFY row_number() OVER (PARTITION BY province_code ORDER BY id) = 1),
+city AS (SELECT * FROM dict_citys QUALIFY row_number() OVER (PARTITION BY city_code ORDER BY id) = 1),
+place AS (SELECT c.city_code, {_TRIM.format(c='c.city_name')} AS city_name, p.province_name, p.region_name
+          FROM city c LEFT JOIN prov p ON p.province_code = c.province_code)
+SELECT u.user_id, u.user_no, {_TRIM.format(c='u.real_name')} AS real_name,
+       CASE WHEN upper({_TRIM.format(c='u.gender')}) IN ('M', 'F') THEN upper({_TRIM.format(c='u.gender')}) END AS gender,
+       u.birth_date,
+       CAST(2024 - year(u.birth_date)
+            - CASE WHEN month(u.birth_date) > 9 OR (month(u.birth_date) = 9 AND day(u.birth_date) > 30)
+                   THEN 1 ELSE 0 END AS INTEGER) AS age,
+       u.monthly_income, u.register_channel_id,
+       {_EXPIRY.format(c='u.id_expire_date')} AS id_expire_date,
+       coalesce(u.id_expire_date = '长期', false) AS never_expires,
+       pl.city_name, pl.province_name, pl.region_name
+FROM user_det u LEFT JOIN place pl ON pl.city_code = u.city_code
+"""
+
+CALENDAR_MONDAY_SQL = f"""
+WITH d AS (
+  SELECT CAST(g AS DATE) AS d
+  FROM (SELECT min(due_date) AS lo, max(due_date) AS hi FROM repay_plan_item) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(g)),
+w AS (SELECT d, CAST((dayofyear(d + CAST(7 - isodow(d) AS INTEGER)) + 6) // 7 AS INTEGER) AS wk FROM d)
+SELECT strftime(d, '%Y%m%d') AS dateId, strftime(d, '%Y-%m-%d') AS date_desc,
+       CAST(day(d) AS VARCHAR) AS day_of_month,
+       concat(strftime(d, '%Y'), '年', month(d), '月第', day(d), '天') AS day_of_month_desc,
+       CAST(dayofyear(d) AS VARCHAR) AS day_of_year,
+       concat(strftime(d, '%Y'), '年第', dayofyear(d), '天') AS day_of_year_desc,
+       CAST(wk AS VARCHAR) AS week_of_year, concat(strftime(d, '%Y'), '年第', wk, '周') AS week_of_year_desc,
+       CAST(isodow(d) AS VARCHAR) AS weekDayId, dayname(d) AS weekDay_desc,
+       CAST(month(d) AS VARCHAR) AS month_of_year, concat(strftime(d, '%Y'), '年第', month(d), '月') AS month_of_year_desc,
+       strftime(d, '%Y%m') AS monthId, strftime(d, '%Y-%m') AS month_desc,
+       CAST(year(d) AS VARCHAR) AS yearId, concat(year(d), '年') AS year_desc,
+       concat(strftime(d, '%Y'), '0', quarter(d)) AS quarterId, concat(strftime(d, '%Y'), '-Q', quarter(d)) AS quarter_desc,
+       CAST(quarter(d) AS VARCHAR) AS quarter_of_year, concat(strftime(d, '%Y'), '年', quarter(d), '季度') AS quarter_of_year_desc,
+       {_ZODIAC.format(d='d')} AS star_sign,
+       '2024-09-24 12:00:00' AS create_time, '2024-09-24 12:00:00' AS update_time, '2024-09-24 12:00:00' AS etl_time
+FROM w
+"""
