@@ -9,6 +9,7 @@ number of month ends in the report window, a parameter, whatever the data.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ..functions.credit import (DELINQUENCY_STATES, MONEY, REPORT_DATE, days_pas
                                 delinquency_bucket, due_amount, is_overdue, money_sum,
                                 repaid_amount, unpaid_amount, zero_money)
 from ..functions.dates import month_key
+from ..session import checkpoint_dir
 from ..sources.files import read_table
 from .common import current_applications
 
@@ -383,40 +385,59 @@ FORECAST_LAST = "2024-08"
 FORECAST_MONTHS = 6
 
 
+def transitions_and_positions(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
+                              last: _dt.date = REPORT_DATE) -> DataFrame:
+    """One small aggregate holding both the monthly transitions and the last month-end positions.
+
+    Rows with ``to_state`` NULL count the loans in each state at the last month
+    end, so one pass over the loans feeds both the matrix and the start vector.
+    """
+    base, k = _loan_states_base(loans, items, first, last)
+    pairs = F.expr(f"""concat(
+        transform(sequence(start, {k - 2}), i -> named_struct(
+            'i', i, 'f', {_state_sql('i', first)}, 'to', {_state_sql('i + 1', first)})),
+        array(named_struct('i', {k - 1}, 'f', {_state_sql(str(k - 1), first)}, 'to', CAST(NULL AS STRING))))""")
+    return (base.where(F.col("start") <= k - 1).select(F.explode(pairs).alias("p"))
+            .groupBy(F.col("p.i").alias("i"), F.col("p.f").alias("from_state"), F.col("p.to").alias("to_state"))
+            .agg(F.count("*").alias("n_loans"))
+            .select(month_key(_month_end(F.col("i"), first)).alias("from_month"),
+                    "from_state", "to_state", "n_loans"))
+
+
 def roll_forecast(spark: SparkSession, loans: DataFrame, items: DataFrame,
                   first_pair: str = FORECAST_FIRST, last_pair: str = FORECAST_LAST,
                   months: int = FORECAST_MONTHS) -> DataFrame:
     """Expected loans per state ``months`` month ends ahead by repeated roll-rate transitions.
 
     Transition shares come from the month pairs starting ``first_pair`` to
-    ``last_pair``; a state with no observed exit stays where it is.  The state
-    vector and the matrix have one row per state, so each step is a join of two
-    tiny frames.
+    ``last_pair``; a state with no observed exit stays where it is.  The
+    transition counts are computed in one pass and checkpointed; every step
+    after that is a join of two frames with one row per state (pair).
     """
-    moves = (roll_rates(loans, items)
-             .where((F.col("from_month") >= first_pair) & (F.col("from_month") <= last_pair))
+    checkpoint_dir(spark)
+    counts = transitions_and_positions(loans, items).checkpoint(eager=True)
+    moves = (counts.where(F.col("to_state").isNotNull()
+                          & (F.col("from_month") >= first_pair) & (F.col("from_month") <= last_pair))
              .groupBy("from_state", "to_state").agg(F.sum("n_loans").alias("n")))
-    states = spark.createDataFrame([(s,) for s in DELINQUENCY_STATES], "state string")
+    states = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in DELINQUENCY_STATES])).alias("state"))
     totals = moves.groupBy("from_state").agg(F.sum("n").alias("tot"))
     observed = (moves.join(totals, "from_state")
                 .select("from_state", "to_state", (F.col("n") / F.col("tot")).cast("double").alias("p")))
     stay = (states.join(totals, states.state == totals.from_state, "left_anti")
-            .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"),
-                    F.lit(1.0).alias("p")))
-    matrix = F.broadcast(observed.unionByName(stay))
-    v = (states_at(loans, items).groupBy("state").agg(F.count("*").cast("double").alias("x")))
-    v = F.broadcast(states).join(v, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
+            .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"), F.lit(1.0).alias("p")))
+    matrix = F.broadcast(observed.unionByName(stay).checkpoint(eager=True))
+    v0 = counts.where(F.col("to_state").isNull()).groupBy(F.col("from_state").alias("state")) \
+        .agg(F.sum("n_loans").cast("double").alias("x"))
+    v = states.join(v0, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
     out = []
     for m in range(1, months + 1):
         nxt = (v.join(matrix, v.state == matrix.from_state)
                .groupBy("to_state").agg(F.sum(F.col("x") * F.col("p")).alias("x"))
                .withColumnRenamed("to_state", "state"))
-        v = F.broadcast(states).join(nxt, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
+        v = (states.join(nxt, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
+             .checkpoint(eager=True))
         out.append(v.select(F.lit(m).alias("month_ahead"), "state", F.col("x").alias("expected_loans")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    return functools.reduce(lambda a, b: a.unionByName(b), out)
 
 
 def roll_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,28 +445,39 @@ def roll_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ effective rate
-IRR_STEPS = 200
-IRR_LOW, IRR_HIGH = -0.99, 10.0
+IRR_STEPS = 60
+IRR_LOW, IRR_HIGH, IRR_START = -0.99, 10.0, 0.01
 
 
 def effective_rates(loans: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly internal rate of return of each loan's schedule and the annual rate (12 x monthly).
 
-    Solves ``loan_amount = sum(payment_k / (1 + i) ** period_k)`` by bisection on
-    ``[-0.99, 10]``: the present value falls as ``i`` grows, so the bracket
-    halves to below 1e-15 well before the fixed number of steps.  Payments are
-    summed per (loan, period) first, so each loan carries one entry per period.
+    Solves ``loan_amount = sum(payment_k / (1 + i) ** period_k)`` with Newton
+    steps kept inside a bracket on ``[-0.99, 10]``: the present value falls as
+    ``i`` grows, so each step narrows the bracket and a Newton step leaving it
+    is replaced by bisection.  Converged loans skip the remaining steps.
+    Payments are summed per (loan, period) first, so each loan carries one
+    entry per period.  Everything runs as SQL higher-order functions.
     """
     flows = (items.groupBy("loan_id", "period_no").agg(F.sum(due_amount()).cast("double").alias("amt"))
              .groupBy("loan_id").agg(F.collect_list(F.struct(F.col("period_no").alias("k"), "amt")).alias("cf")))
-    pv = "aggregate(cf, CAST(0 AS DOUBLE), (s, x) -> s + x.amt / power(1 + {r}, x.k))"
-    mid = "(b.lo + b.hi) / 2"
+    value_and_slope = """aggregate(cf, named_struct('f', -pv0, 'd', CAST(0 AS DOUBLE)),
+        (s, c) -> named_struct('f', s.f + c.amt * power(1 + b.x, -c.k),
+                               'd', s.d - c.k * c.amt * power(1 + b.x, -c.k - 1)))"""
+    step = f"""aggregate(array({value_and_slope}), b, (b0, r) -> aggregate(
+        array(named_struct('lo', CASE WHEN r.f > 0 THEN b.x ELSE b.lo END,
+                           'hi', CASE WHEN r.f > 0 THEN b.hi ELSE b.x END)), b0,
+        (b1, br) -> aggregate(
+            array(CASE WHEN r.f = 0 THEN b.x
+                       WHEN r.d < 0 AND b.x - r.f / r.d > br.lo AND b.x - r.f / r.d < br.hi
+                       THEN b.x - r.f / r.d ELSE (br.lo + br.hi) / 2 END), b1,
+            (b2, nx) -> named_struct('lo', br.lo, 'hi', br.hi, 'x', nx,
+                                     'done', r.f = 0 OR abs(nx - b.x) <= 1e-15 * (1 + abs(b.x))))))"""
     solve = F.expr(f"""aggregate(sequence(1, {IRR_STEPS}),
-        named_struct('lo', CAST({IRR_LOW} AS DOUBLE), 'hi', CAST({IRR_HIGH} AS DOUBLE)),
-        (b, n) -> CASE WHEN {pv.format(r=mid)} > pv0
-                       THEN named_struct('lo', {mid}, 'hi', b.hi)
-                       ELSE named_struct('lo', b.lo, 'hi', {mid}) END,
-        b -> (b.lo + b.hi) / 2)""")
+        named_struct('lo', CAST({IRR_LOW} AS DOUBLE), 'hi', CAST({IRR_HIGH} AS DOUBLE),
+                     'x', CAST({IRR_START} AS DOUBLE), 'done', false),
+        (b, n) -> CASE WHEN b.done THEN b ELSE {step} END,
+        b -> b.x)""")
     return (loans.select(F.col("id").alias("loan_id"), F.col("loan_amount").cast("double").alias("pv0"))
             .join(flows, "loan_id")
             .select("loan_id", solve.alias("monthly_irr"))

@@ -246,7 +246,7 @@ def _overdue(items: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def _all_buckets(spark: SparkSession, per_bucket: DataFrame, defaults: dict) -> DataFrame:
-    labels = spark.createDataFrame([(b, i) for i, b in enumerate(DPD_BUCKETS)], "bucket string, __o int")
+    labels = spark.range(1).select(F.explode(F.array(*[F.lit(b) for b in DPD_BUCKETS])).alias("bucket"))
     out = F.broadcast(labels).join(per_bucket, "bucket", "left")
     return out.select("bucket", *[F.coalesce(F.col(c), v).alias(c) for c, v in defaults.items()])
 

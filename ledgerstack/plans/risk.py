@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.credit import REPORT_DATE
 from ..functions.text import trim_ws
+from ..session import checkpoint_dir
 from ..sources.files import read_table
 from .common import current_applications
 from .credit import bad_from_dates
@@ -74,7 +75,10 @@ def score_loans(loans: DataFrame, applications: DataFrame, users: DataFrame, ite
 
     Scored loans' labels are never read: labels are joined to the training rows only.
     """
-    feats = loan_features(loans, applications, users)
+    checkpoint_dir(loans.sparkSession)
+    # Fitting makes several passes (indexers, imputer, scaler, optimiser); the
+    # per-loan feature rows are checkpointed once instead of re-joined per pass.
+    feats = loan_features(loans, applications, users).checkpoint(eager=True)
     day = F.to_date("lend_time")
     train = (feats.where(day < F.lit(train_before))
              .join(loan_labels(loans.where(F.to_date("lend_time") < F.lit(train_before)), items), "loan_id"))
