@@ -102,13 +102,15 @@ def _placed_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lent_by_quarter_and_place(placed: DataFrame) -> DataFrame:
-    """Loans and amount lent per quarter and province of the borrower's application city."""
-    return (placed.groupBy(quarter_desc("lend_time").alias("quarter_desc"), "province_code")
-            .agg(F.first("province_name", ignorenulls=True).alias("province_name"),
-                 F.first("region_name", ignorenulls=True).alias("region_name"),
-                 F.count("*").alias("n_loans"), money_sum(F.col("loan_amount")).alias("lent_amount"))
-            .select("quarter_desc", "province_code", "province_name", "region_name",
-                    "n_loans", "lent_amount"))
+    """Loans and amount lent per quarter and province of the borrower's application city.
+
+    Province and region names depend only on the province code (the lookup is
+    de-duplicated by code), so grouping by them as well keeps one row per code
+    while the aggregation stays a hash aggregation.
+    """
+    return (placed.groupBy(quarter_desc("lend_time").alias("quarter_desc"), "province_code",
+                           "province_name", "region_name")
+            .agg(F.count("*").alias("n_loans"), money_sum(F.col("loan_amount")).alias("lent_amount")))
 
 
 def ads_lent_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,11 +127,17 @@ FROM placed GROUP BY ROLLUP (region_name, pcode)
 
 
 def lent_rollup_by_region(placed: DataFrame) -> DataFrame:
-    """Amount lent per province, subtotals per region and a grand total (one ``rollup``)."""
+    """Amount lent per province, subtotals per region and a grand total.
+
+    Loans are first summed per province (hash aggregation on the map side);
+    the rollup then runs over one row per province instead of one per loan.
+    """
+    per = (placed.groupBy("region_name", "province_code", "province_name")
+           .agg(F.count("*").alias("n"), F.sum("loan_amount").alias("amt")))
     g = F.grouping_id("region_name", "province_code")
-    return (placed.rollup("region_name", "province_code")
+    return (per.rollup("region_name", "province_code")
             .agg(g.alias("__g"), F.max("province_name").alias("__pname"),
-                 F.count("*").alias("n_loans"), money_sum(F.col("loan_amount")).alias("lent_amount"))
+                 F.sum("n").cast("bigint").alias("n_loans"), F.sum("amt").cast(MONEY).alias("lent_amount"))
             .select(F.when(F.col("__g") == 0, "province").when(F.col("__g") == 1, "region")
                     .otherwise("total").alias("level"),
                     "region_name", "province_code",
