@@ -61,3 +61,30 @@ def item_state_at(log: DataFrame, as_of: _dt.datetime = STATE_AS_OF) -> DataFram
 
 def item_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return item_state_at(read_table(spark, folder, "repay_plan_item_his"))
+
+
+LOGGING_DELAY_SQL = """
+WITH d AS (SELECT DISTINCT his_id, op_time, created_at FROM repay_plan_item_his)
+SELECT CAST(created_at AS DATE) AS log_day, count(*) AS n_changes,
+       count(*) FILTER (WHERE created_at >= op_time + INTERVAL 1 DAY) AS n_late,
+       max(epoch_us(created_at) - epoch_us(op_time)) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY 1
+"""
+
+
+def logging_delays(log: DataFrame) -> DataFrame:
+    """Per logging day: changes logged (replays once), changes logged a day or more late, longest delay.
+
+    Late-logged changes are what a streaming consumer must wait for; this shows
+    how long the lateness allowance has to be.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("op_time"), F.col("created_at"))
+    return (log.select("his_id", "op_time", "created_at").dropDuplicates(["his_id", "op_time", "created_at"])
+            .groupBy(F.to_date("created_at").alias("log_day"))
+            .agg(F.count("*").alias("n_changes"),
+                 F.count(F.when(delay >= F.lit(86_400_000_000), 1)).alias("n_late"),
+                 (F.max(delay).cast("double") / F.lit(3_600_000_000.0)).alias("max_delay_hours")))
+
+
+def change_log_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return logging_delays(read_table(spark, folder, "repay_plan_item_his"))

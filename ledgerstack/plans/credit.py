@@ -513,3 +513,67 @@ SELECT l.id AS loan_id, l.loan_amount::DOUBLE AS pv0,
        list({'k': i.period_no, 'amt': (i.due_principal + i.due_interest)::DOUBLE}) AS cf
 FROM loan_credit l JOIN repay_plan_item i ON i.loan_id = l.id GROUP BY l.id, l.loan_amount
 """
+
+
+# ------------------------------------------------------------------ portfolio quality per manager
+MANAGER_PORTFOLIO_SQL = """
+WITH bad AS (
+  SELECT loan_id, min(due_date + 31) AS bad_from FROM repay_plan_item
+  WHERE repaid_principal + repaid_interest < due_principal + due_interest
+     OR repaid_time IS NULL OR CAST(repaid_time AS DATE) > due_date + 30
+  GROUP BY loan_id),
+l AS (SELECT l.manager_id, l.loan_amount, coalesce(b.bad_from <= DATE '2024-09-30', false) AS is_bad
+      FROM loan_credit l LEFT JOIN bad b ON b.loan_id = l.id WHERE l.manager_id IS NOT NULL)
+SELECT l.manager_id, m.manager_name, count(*) AS n_loans, CAST(sum(loan_amount) AS DECIMAL(22,2)) AS lent_amount,
+       count(*) FILTER (WHERE is_bad) AS bad_loans,
+       CAST(coalesce(sum(loan_amount) FILTER (WHERE is_bad), 0) AS DECIMAL(22,2)) AS bad_amount,
+       coalesce(sum(loan_amount) FILTER (WHERE is_bad), 0)::DOUBLE / sum(loan_amount)::DOUBLE AS bad_rate
+FROM l LEFT JOIN com_manager_info m ON m.id = l.manager_id
+GROUP BY l.manager_id, m.manager_name
+"""
+
+
+def manager_portfolio(loans: DataFrame, items: DataFrame, managers: DataFrame,
+                      as_of: _dt.date = REPORT_DATE) -> DataFrame:
+    """Per account manager: loans, amount lent, and loans and amount 30+ days overdue by ``as_of``."""
+    from ..operators.joins import bounded_broadcast
+    from .common import LOOKUP_ROWS
+
+    bad = bad_from_dates(items).withColumnRenamed("loan_id", "id")
+    is_bad = F.coalesce(F.col("bad_from") <= F.lit(as_of), F.lit(False))
+    per = (loans.where(F.col("manager_id").isNotNull()).select("id", "manager_id", "loan_amount")
+           .join(bad, "id", "left")
+           .groupBy("manager_id")
+           .agg(F.count("*").alias("n_loans"), money_sum(F.col("loan_amount")).alias("lent_amount"),
+                F.count(F.when(is_bad, 1)).alias("bad_loans"),
+                F.coalesce(money_sum(F.when(is_bad, F.col("loan_amount"))), zero_money()).alias("bad_amount")))
+    names = managers.select(F.col("id").alias("manager_id"), "manager_name")
+    return (per.join(bounded_broadcast(names, LOOKUP_ROWS), "manager_id", "left")
+            .select("manager_id", "manager_name", "n_loans", "lent_amount", "bad_loans", "bad_amount",
+                    (F.col("bad_amount").cast("double") / F.col("lent_amount").cast("double")).alias("bad_rate")))
+
+
+def manager_portfolio_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return manager_portfolio(read_table(spark, folder, "loan_credit"), read_table(spark, folder, "repay_plan_item"),
+                             read_table(spark, folder, "com_manager_info"))
+
+
+# ------------------------------------------------------------------ fines
+FINES_BY_MONTH_SQL = """
+SELECT strftime(due_date, '%Y-%m') AS due_month, count(*) AS n_fined,
+       CAST(sum(overdue_fine) AS DECIMAL(22,2)) AS fine_amount,
+       count(*) FILTER (WHERE repaid_principal + repaid_interest >= due_principal + due_interest) AS n_fined_repaid
+FROM repay_plan_item WHERE overdue_fine > 0 GROUP BY 1
+"""
+
+
+def fines_by_due_month(items: DataFrame) -> DataFrame:
+    """Instalments charged an overdue fine, total fines, and how many of them were then fully repaid."""
+    return (items.where(F.col("overdue_fine") > 0)
+            .groupBy(month_key("due_date").alias("due_month"))
+            .agg(F.count("*").alias("n_fined"), money_sum(F.col("overdue_fine")).alias("fine_amount"),
+                 F.count(F.when(repaid_amount() >= due_amount(), 1)).alias("n_fined_repaid")))
+
+
+def overdue_fine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return fines_by_due_month(read_table(spark, folder, "repay_plan_item"))

@@ -12,7 +12,7 @@ from ..functions.dates import (NO_EXPIRY_MARKER, is_iso_date, parse_iso_date, we
                                zero_date_to_null, zodiac_sign as zodiac_expr)
 from ..functions.text import lower_tail as lower_tail_expr
 from ..functions.text import trim_ws
-from ..operators.calendar import calendar_from_dates, date_bounds, date_spine
+from ..operators.calendar import calendar_from_dates, date_bounds, date_spine, register_calendar_function
 from ..operators.joins import bounded_broadcast, unique_by
 from ..sources.files import read_table
 from .common import LOOKUP_ROWS, city_places
@@ -267,3 +267,48 @@ SELECT strftime(d, '%Y%m%d') AS dateId, strftime(d, '%Y-%m-%d') AS date_desc,
        '2024-09-24 12:00:00' AS create_time, '2024-09-24 12:00:00' AS update_time, '2024-09-24 12:00:00' AS etl_time
 FROM w
 """
+
+
+# ------------------------------------------------------------------ calendar as SQL and as a stored dimension
+def lending_period(spark: SparkSession, folder: str) -> tuple[_dt.date, _dt.date]:
+    """First application day to last instalment due day: the span the calendar must cover."""
+    start = read_table(spark, folder, "loan_apply").agg(F.min(F.to_date("apply_time"))).first()[0]
+    _, end = date_bounds(read_table(spark, folder, "repay_plan_item"), "due_date")
+    return start, end
+
+
+def calendar_sql_function_query(spark: SparkSession, folder: str, as_of: str = CALENDAR_AS_OF) -> DataFrame:
+    """Calendar rows over the lending period through the SQL table function ``date_udtf``."""
+    start, end = lending_period(spark, folder)
+    name = register_calendar_function(spark, "date_udtf", "sunday", as_of)
+    return spark.sql(f"SELECT * FROM {name}(:s, :e)", args={"s": start.isoformat(), "e": end.isoformat()})
+
+
+def dim_calendar_job(spark: SparkSession, start, end, table: str, week_rule: str = "sunday",
+                     as_of: str | _dt.datetime | None = None, hive_text: bool = True) -> DataFrame:
+    """Store the calendar dimension for ``start``..``end`` in ``table`` and read it back.
+
+    By default the table is Hive delimited text, as the dimension layer is
+    shared with Hive readers; otherwise a managed Parquet table.
+    """
+    from ..sources.sinks import overwrite_table, write_hive_text_table
+
+    rows = calendar_from_dates(date_spine(spark, start, end, "day"), "day", week_rule, as_of)
+    return write_hive_text_table(rows, table) if hive_text else overwrite_table(rows, table)
+
+
+def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension over the lending period, stored as ``dim_calendar`` and read back."""
+    from ..session import new_database, qualified
+
+    start, end = lending_period(spark, folder)
+    return dim_calendar_job(spark, start, end, qualified(new_database(spark, "dim"), "dim_calendar"),
+                            as_of=CALENDAR_AS_OF)
+
+
+CALENDAR_LENDING_PERIOD_SQL = CALENDAR_MONDAY_SQL.replace(
+    "FROM (SELECT min(due_date) AS lo, max(due_date) AS hi FROM repay_plan_item) b",
+    "FROM (SELECT (SELECT CAST(min(apply_time) AS DATE) FROM loan_apply) AS lo, "
+    "(SELECT max(due_date) FROM repay_plan_item) AS hi) b").replace(
+    "CAST((dayofyear(d + CAST(7 - isodow(d) AS INTEGER)) + 6) // 7 AS INTEGER) AS wk",
+    "CAST((dayofyear(d + CAST(6 - dayofweek(d) AS INTEGER)) + 6) // 7 AS INTEGER) AS wk")

@@ -170,3 +170,13 @@ def test_jdbc_round_trip_with_split_read(spark):
     back = read_jdbc(spark, url, "t", "id", 30, 60, 4, props)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == 100 and back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_manifest_table_keeps_file_order(spark, tmp_path):
+    from ledgerstack.sources.manifest import manifest_table
+
+    path = tmp_path / "m.txt"
+    path.write_text("b\na \nc\n", encoding="utf-8")
+    assert [tuple(r) for r in manifest_table(spark, str(path)).collect()] == [(1, "b"), (2, "a "), (3, "c")]
+    path.write_text("x\ny", encoding="utf-8")
+    assert [r[1] for r in manifest_table(spark, str(path)).collect()] == ["x", "y"]

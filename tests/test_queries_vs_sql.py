@@ -49,6 +49,11 @@ CASES = [
     (raw_layer.preview_query, raw_layer.FIRST_LOANS_SQL),
     (raw_layer.table_scan_query, raw_layer.ALL_APPLICATIONS_SQL),
     (raw_layer.sink_hive_format_query, raw_layer.CITIES_SQL),
+    (dimensions.calendar_sql_function_query, dimensions.CALENDAR_LENDING_PERIOD_SQL),
+    (dimensions.dim_calendar, dimensions.CALENDAR_LENDING_PERIOD_SQL),
+    (changelog.change_log_latency, changelog.LOGGING_DELAY_SQL),
+    (credit.manager_portfolio_quality, credit.MANAGER_PORTFOLIO_SQL),
+    (credit.overdue_fine_summary, credit.FINES_BY_MONTH_SQL),
     (ingest.ingest_table_query, ingest.SOURCE_INSTALMENTS_SQL),
     (ingest.loan_apply_merge, ingest.MERGED_APPLICATIONS_SQL),
 ]
