@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 # Hive's default text layout: fields separated by U+0001, NULL written as \N.
 HIVE_FIELD_SEPARATOR = "\u0001"
@@ -43,14 +43,20 @@ def hive_support(spark: SparkSession) -> bool:
 def write_hive_text_table(df: DataFrame, name: str) -> DataFrame:
     """Replace ``name`` with a table stored as Hive delimited text.
 
-    With Hive support the table is a Hive SerDe text table.  Without it the same
+    With Hive support the table is a Hive SerDe text table (``timestamp_ntz``
+    columns become Hive ``TIMESTAMP``, which has no zone).  Without it the same
     file layout is written through Spark's text (CSV) source: one line per row,
     U+0001 between fields, ``\\N`` for NULL, no quoting and no trimming, and
     timestamps with microseconds.
     """
     spark = df.sparkSession
     if hive_support(spark):
-        df.write.mode("overwrite").format("hive").option("fileFormat", "textfile").saveAsTable(name)
+        # Hive has no TIMESTAMP_NTZ; its TIMESTAMP is zone-less too, so the
+        # written text keeps the same wall-clock value.
+        hive_cols = [F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+                     else F.col(f.name) for f in df.schema.fields]
+        df.select(*hive_cols).write.mode("overwrite").format("hive").option("fileFormat", "textfile") \
+            .saveAsTable(name)
         return spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"""

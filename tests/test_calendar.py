@@ -25,7 +25,7 @@ GOLDEN = {
 }
 
 
-def test_reference_year_has_367_rows_and_golden_values(spark):
+def test_one_year_calendar_has_367_rows_and_golden_values(spark):
     cal = calendar_rows(spark, "2024-01-01", "2025-01-01", as_of=AS_OF)
     assert len(cal.columns) == 24
     rows = {r["date_desc"]: r for r in cal.collect()}
