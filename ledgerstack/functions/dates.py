@@ -217,6 +217,27 @@ def calendar_columns(date_col: str, week_rule: str = "sunday",
     return cols + audit_stamps(as_of)
 
 
+# Calendar fields grouped by what they describe.
+CALENDAR_GROUPS = {
+    "date_keys": ["dateId", "date_desc"],
+    "day_of_month": ["day_of_month", "day_of_month_desc"],
+    "day_of_year": ["day_of_year", "day_of_year_desc"],
+    "week": ["week_of_year", "week_of_year_desc"],
+    "weekday": ["weekDayId", "weekDay_desc"],
+    "month": ["month_of_year", "month_of_year_desc", "monthId", "month_desc"],
+    "year": ["yearId", "year_desc"],
+    "quarter": ["quarterId", "quarter_desc", "quarter_of_year", "quarter_of_year_desc"],
+    "zodiac": ["star_sign"],
+}
+
+
+def calendar_group(date_col: str, group: str, week_rule: str = "sunday") -> list[Column]:
+    """The calendar fields of one group (see ``CALENDAR_GROUPS``) for the date column ``date_col``."""
+    wanted = CALENDAR_GROUPS[group]
+    return [F.expr(sql).alias(name) for name, sql in calendar_sql_columns(_ref(date_col), week_rule)
+            if name in wanted]
+
+
 def quarter_desc(col: Column | str) -> Column:
     """``'YYYY-Qn'`` label of a date or timestamp."""
     c = _col(col)

@@ -115,3 +115,12 @@ def test_sql_function_equals_dataframe_form(spark):
 def test_calendar_plan_has_no_python_step(spark):
     plan = calendar_rows(spark, "2024-01-01", "2025-01-01")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_calendar_groups_cover_the_calendar_columns(spark):
+    from ledgerstack.functions.dates import CALENDAR_COLUMNS, CALENDAR_GROUPS, calendar_group
+
+    assert sum(CALENDAR_GROUPS.values(), []) == CALENDAR_COLUMNS[:21]
+    df = spark.createDataFrame([(dt.date(2024, 2, 29),)], "d date")
+    row = df.select(*calendar_group("d", "quarter"), *calendar_group("d", "weekday")).first()
+    assert tuple(row) == ("202401", "2024-Q1", "1", "2024年1季度", "4", "Thursday")
