@@ -180,3 +180,24 @@ def test_manifest_table_keeps_file_order(spark, tmp_path):
     assert [tuple(r) for r in manifest_table(spark, str(path)).collect()] == [(1, "b"), (2, "a "), (3, "c")]
     path.write_text("x\ny", encoding="utf-8")
     assert [r[1] for r in manifest_table(spark, str(path)).collect()] == ["x", "y"]
+
+
+def test_merge_rewrites_only_touched_id_ranges(spark):
+    from ledgerstack.jobs.ingest import build_current_table, merge_changes
+
+    t = qualified(new_database(spark, "t"), "cur")
+    rows = spark.createDataFrame([(i, T(2024, 9, 1), "v1") for i in range(1, 31)],
+                                 "id long, updated_at timestamp_ntz, v string")
+    build_current_table(spark, rows, t, ["id"], ["updated_at"], range_width=10)
+
+    def files(bucket):
+        return sorted(r[0] for r in spark.table(t).where(f"key_bucket = {bucket}")
+                      .select(F.input_file_name()).distinct().collect())
+
+    before = {b: files(b) for b in (0, 1, 2)}
+    change = spark.createDataFrame([(5, T(2024, 9, 2), "v2"), (9, T(2024, 8, 1), "old")],
+                                   "id long, updated_at timestamp_ntz, v string")
+    out = merge_changes(spark, change, t, ["id"], ["updated_at"])
+    assert files(1) == before[1] and files(2) == before[2] and files(0) != before[0]
+    got = {r["id"]: r["v"] for r in out.collect()}
+    assert len(got) == 30 and got[5] == "v2" and got[9] == "v1"
