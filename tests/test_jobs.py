@@ -201,3 +201,45 @@ def test_merge_rewrites_only_touched_id_ranges(spark):
     assert files(1) == before[1] and files(2) == before[2] and files(0) != before[0]
     got = {r["id"]: r["v"] for r in out.collect()}
     assert len(got) == 30 and got[5] == "v2" and got[9] == "v1"
+
+
+def test_export_stops_at_missing_report_and_keeps_earlier(spark):
+    from ledgerstack.jobs.export import MissingReportTable, export_tables
+
+    # An embedded in-memory Derby database inside this JVM; nothing listens on a port.
+    url = f"jdbc:derby:memory:x_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    db = new_database(spark, "t")
+    overwrite_table(spark.createDataFrame([(1, "白羊座"), (2, None)], "id long, s string"), qualified(db, "r1"))
+    overwrite_table(spark.createDataFrame([(3, "x")], "id long, s string"), qualified(db, "r3"))
+    with pytest.raises(MissingReportTable):
+        export_tables(spark, db, ["r1", "r2", "r3"], url, props)
+    back = spark.read.jdbc(url, "r1", properties=props)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "白羊座"), (2, None)]
+    with pytest.raises(Exception):
+        spark.read.jdbc(url, "r3", properties=props).collect()
+    out = export_tables(spark, db, ["r1", "r3"], url, props)
+    assert sorted(tuple(r) for r in out.collect()) == [("r1", 2), ("r3", 1)]
+
+
+def test_ingest_from_a_database_source(spark, source):
+    from ledgerstack.sources.jdbc import JdbcSource
+
+    # An embedded in-memory Derby database inside this JVM; nothing listens on a port.
+    url = f"jdbc:derby:memory:s_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(source.read("loan_apply"), url, "loan_apply", props)
+    src = JdbcSource(spark, url, props, split_column="id", num_partitions=3)
+    assert src.exists("loan_apply") and not src.exists("no_such_table")
+    db = new_database(spark, "t")
+    out = ingest.ingest_table(spark, src, db, "loan_apply")
+    assert out.exceptAll(source.read("loan_apply")).count() == 0 and out.count() == 8
+    inc = ingest.ingest_increment(spark, src, db, "loan_apply", "2024-09-24")
+    assert inc.count() == 8 + 4
+
+
+def test_daily_increments_continue_past_a_failing_table(spark, source):
+    db = new_database(spark, "t")
+    with pytest.raises(RuntimeError, match="no_such_table"):
+        ingest.daily_increments(spark, source, db, "2024-09-24", ["no_such_table", "loan_apply"])
+    assert spark.table(qualified(db, "ods_loan_apply")).count() == 4
