@@ -19,7 +19,6 @@ from ..functions.credit import (DPD_BUCKETS, MONEY, REPORT_DATE, days_past_due,
 from ..functions.dates import month_key, quarter_desc
 from ..operators.calendar import calendar_from_dates, date_spine
 from ..operators.joins import bounded_broadcast
-from ..session import checkpoint_dir
 from ..sources.files import read_table
 from .common import LOOKUP_ROWS, city_places_from, current_applications, loans_with_place
 
@@ -162,16 +161,13 @@ def lent_by_calendar_quarter(spark: SparkSession, loans: DataFrame) -> DataFrame
     """Loans and amount lent per quarter, each lending day labelled by the calendar dimension.
 
     Loans are first summed per day, so the calendar join sees one row per
-    lending day whatever the number of loans.  The daily sums are checkpointed
-    once (they give both the calendar bounds and the join input, so the loans
-    are scanned once); the calendar spans only the lending period and is
+    lending day whatever the number of loans.  The calendar spans only the
+    lending period (bounds from a scan of ``lend_time`` alone) and is
     broadcast after a size check.
     """
-    checkpoint_dir(spark)
+    lo, hi = loans.agg(F.min(F.to_date("lend_time")), F.max(F.to_date("lend_time"))).first()
     per_day = (loans.groupBy(F.to_date("lend_time").alias("day"))
-               .agg(F.count("*").alias("n"), F.sum("loan_amount").alias("amt"))
-               .checkpoint(eager=True))
-    lo, hi = per_day.agg(F.min("day"), F.max("day")).first()
+               .agg(F.count("*").alias("n"), F.sum("loan_amount").alias("amt")))
     if lo is None:
         return spark.createDataFrame([], f"quarter_desc string, n_loans bigint, lent_amount {MONEY}")
     cal = calendar_from_dates(date_spine(spark, lo, hi, "day"), "day").select(
