@@ -60,3 +60,22 @@ def test_day_filter_boundaries_and_pushdown(spark, tmp_path):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(t), GreaterThanOrEqual(t," in plan
     assert df.where(day_range("t", dt.date(2024, 9, 24))).count() == 2
+
+
+def test_zero_timestamps_become_null(spark):
+    from ledgerstack.functions.dates import zero_timestamp_to_null
+
+    df = spark.createDataFrame([("2024-09-24 10:11:12",), ("0000-00-00 00:00:00",), ("0000-00-00",), (None,)],
+                               "v string")
+    got = [r[0] for r in df.select(zero_timestamp_to_null("v")).collect()]
+    assert got == [dt.datetime(2024, 9, 24, 10, 11, 12), None, None, None]
+
+
+def test_sql_parameters_are_bound_not_spliced(spark):
+    from ledgerstack.operators.transforms import sql_query, temp_view
+
+    # Made-up rows; the second name contains a quote that would break spliced SQL text.
+    temp_view(spark.createDataFrame([(1, "a"), (2, "b' OR '1'='1")], "id int, name string"), "named_rows")
+    assert sql_query(spark, "SELECT id FROM named_rows WHERE name = :n", {"n": "b' OR '1'='1"}).collect()[0][0] == 2
+    assert sql_query(spark, "SELECT id FROM named_rows WHERE name = :n", {"n": "x' OR '1'='1"}).count() == 0
+    assert sql_query(spark, "SELECT id FROM named_rows WHERE id > ?", [1]).count() == 1
