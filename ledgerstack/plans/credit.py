@@ -93,11 +93,11 @@ def customer_profile(users: DataFrame, applications: DataFrame, loans: DataFrame
                      as_of: _dt.date = REPORT_DATE) -> DataFrame:
     """One row per borrower with application, loan, balance and delinquency figures.
 
-    Each fact table is summed per user before the joins, so every join is
-    one-to-one on ``user_id``.
+    ``applications`` holds one row per id (newest version).  Each fact table is
+    summed per user before the joins, so every join is one-to-one on ``user_id``.
     """
     a = (applications.groupBy("user_id")
-         .agg(F.count_distinct("id").alias("n_applications"),
+         .agg(F.count("*").alias("n_applications"),
               F.count(F.when(F.col("apply_status") == 1, 1)).alias("n_approved"),
               F.max("apply_time").alias("last_apply_time")))
     lo = loans.groupBy("user_id").agg(F.count("*").alias("n_loans"), F.sum("loan_amount").alias("lent"))

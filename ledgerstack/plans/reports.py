@@ -35,9 +35,13 @@ FROM cur GROUP BY 1
 
 
 def apply_month_summary(applications: DataFrame) -> DataFrame:
-    """Applications, distinct applicants and amount applied for, per month of application."""
+    """Applications, distinct applicants and amount applied for, per month of application.
+
+    ``applications`` holds one row per id (newest version), so counting rows
+    counts distinct ids and only the applicants need a distinct count.
+    """
     return (applications.groupBy(month_key("apply_time").alias("apply_month"))
-            .agg(F.count_distinct("id").alias("n_applications"),
+            .agg(F.count("*").alias("n_applications"),
                  F.count_distinct("user_id").alias("n_applicants"),
                  money_sum(F.col("apply_amount")).alias("apply_amount")))
 
