@@ -577,3 +577,75 @@ def fines_by_due_month(items: DataFrame) -> DataFrame:
 
 def overdue_fine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fines_by_due_month(read_table(spark, folder, "repay_plan_item"))
+
+
+# ------------------------------------------------------------------ product performance
+PRODUCT_PERFORMANCE_SQL = """
+WITH bad AS (
+  SELECT loan_id, min(due_date + 31) AS bad_from FROM repay_plan_item
+  WHERE repaid_principal + repaid_interest < due_principal + due_interest
+     OR repaid_time IS NULL OR CAST(repaid_time AS DATE) > due_date + 30
+  GROUP BY loan_id),
+l AS (SELECT l.product_code, l.loan_amount, l.annual_rate, coalesce(b.bad_from <= DATE '2024-09-30', false) AS is_bad
+      FROM loan_credit l LEFT JOIN bad b ON b.loan_id = l.id)
+SELECT product_code, count(*) AS n_loans, CAST(sum(loan_amount) AS DECIMAL(22,2)) AS lent_amount,
+       sum(annual_rate * loan_amount)::DOUBLE / sum(loan_amount)::DOUBLE AS weighted_rate,
+       count(*) FILTER (WHERE is_bad) AS bad_loans,
+       coalesce(sum(loan_amount) FILTER (WHERE is_bad), 0)::DOUBLE / sum(loan_amount)::DOUBLE AS bad_rate
+FROM l GROUP BY product_code
+"""
+
+
+def product_performance_of(loans: DataFrame, items: DataFrame, as_of: _dt.date = REPORT_DATE) -> DataFrame:
+    """Per product: loans, amount lent, amount-weighted annual rate and 30+ days overdue share by ``as_of``."""
+    bad = bad_from_dates(items).withColumnRenamed("loan_id", "id")
+    is_bad = F.coalesce(F.col("bad_from") <= F.lit(as_of), F.lit(False))
+    per = (loans.select("id", "product_code", "loan_amount", "annual_rate").join(bad, "id", "left")
+           .groupBy("product_code")
+           .agg(F.count("*").alias("n_loans"), F.sum("loan_amount").alias("amt"),
+                F.sum(F.col("annual_rate") * F.col("loan_amount")).alias("rate_amt"),
+                F.count(F.when(is_bad, 1)).alias("bad_loans"),
+                F.sum(F.when(is_bad, F.col("loan_amount"))).alias("bad_amt")))
+    return per.select("product_code", "n_loans", F.col("amt").cast(MONEY).alias("lent_amount"),
+                      (F.col("rate_amt").cast("double") / F.col("amt").cast("double")).alias("weighted_rate"),
+                      "bad_loans",
+                      (F.coalesce(F.col("bad_amt"), F.lit(0)).cast("double") / F.col("amt").cast("double"))
+                      .alias("bad_rate"))
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return product_performance_of(read_table(spark, folder, "loan_credit"), read_table(spark, folder, "repay_plan_item"))
+
+
+# ------------------------------------------------------------------ early settlement
+EARLY_SETTLEMENT_SQL = """
+WITH i AS (
+  SELECT loan_id, max(due_date) AS last_due,
+         count(*) FILTER (WHERE repaid_time IS NULL
+                          OR repaid_principal + repaid_interest < due_principal + due_interest) AS open_items,
+         max(CAST(repaid_time AS DATE)) AS last_paid
+  FROM repay_plan_item GROUP BY loan_id)
+SELECT strftime(l.lend_time, '%Y-%m') AS lend_month, count(*) AS n_loans,
+       count(*) FILTER (WHERE i.open_items = 0) AS n_settled,
+       count(*) FILTER (WHERE i.open_items = 0 AND i.last_paid < i.last_due) AS n_settled_early
+FROM loan_credit l JOIN i ON i.loan_id = l.id GROUP BY 1
+"""
+
+
+def settlement_by_lend_month(loans: DataFrame, items: DataFrame) -> DataFrame:
+    """Per lending month: loans with a schedule, loans fully repaid, and those repaid before their last due day."""
+    per = (items.groupBy("loan_id")
+           .agg(F.max("due_date").alias("last_due"),
+                F.count(F.when(F.col("repaid_time").isNull() | (repaid_amount() < due_amount()), 1)).alias("open"),
+                F.max(F.to_date("repaid_time")).alias("last_paid"))
+           .withColumnRenamed("loan_id", "id"))
+    settled = F.col("open") == 0
+    return (loans.select("id", "lend_time").join(per, "id")
+            .groupBy(month_key("lend_time").alias("lend_month"))
+            .agg(F.count("*").alias("n_loans"), F.count(F.when(settled, 1)).alias("n_settled"),
+                 F.count(F.when(settled & (F.col("last_paid") < F.col("last_due")), 1)).alias("n_settled_early")))
+
+
+def early_settlement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return settlement_by_lend_month(read_table(spark, folder, "loan_credit"),
+                                    read_table(spark, folder, "repay_plan_item"))
