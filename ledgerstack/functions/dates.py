@@ -85,6 +85,21 @@ def parse_date_literal(value: str | _dt.date) -> _dt.date:
     return _dt.datetime.strptime(value, "%Y-%m-%d").date()
 
 
+def ntz_literal(value: _dt.datetime | _dt.date | str) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text, so neither the Python process's zone nor the session zone
+    shifts it (a ``datetime`` passed to ``lit`` becomes a zoned timestamp).
+    """
+    if isinstance(value, _dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def day_range(col: Column | str, day: str | _dt.date) -> Column:
     """Half-open test ``day 00:00 <= col < day+1 00:00``; NULL never matches.
 
@@ -94,7 +109,7 @@ def day_range(col: Column | str, day: str | _dt.date) -> Column:
     start = _dt.datetime.combine(d, _dt.time())
     end = start + _dt.timedelta(days=1)
     c = _col(col)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz_literal(start)) & (c < ntz_literal(end))
 
 
 # ---------------------------------------------------------------- weeks

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from ..functions.dates import ntz_literal
 
 
 def _order(order_by: Sequence[str | Column]) -> list[Column]:
@@ -39,5 +42,7 @@ def merge_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str],
 def state_as_of(log: DataFrame, keys: Sequence[str], time_col: str, as_of,
                 tie_breakers: Sequence[str] = ()) -> DataFrame:
     """State per key in effect at ``as_of``: the newest log row with ``time_col <= as_of``."""
-    cut = log.where(F.col(time_col) <= F.lit(as_of).cast(log.schema[time_col].dataType))
+    kind = log.schema[time_col].dataType
+    bound = ntz_literal(as_of) if isinstance(kind, TimestampNTZType) else F.lit(as_of).cast(kind)
+    cut = log.where(F.col(time_col) <= bound)
     return latest_by_key(cut, keys, [time_col, *tie_breakers])

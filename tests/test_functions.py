@@ -79,3 +79,22 @@ def test_sql_parameters_are_bound_not_spliced(spark):
     assert sql_query(spark, "SELECT id FROM named_rows WHERE name = :n", {"n": "b' OR '1'='1"}).collect()[0][0] == 2
     assert sql_query(spark, "SELECT id FROM named_rows WHERE name = :n", {"n": "x' OR '1'='1"}).count() == 0
     assert sql_query(spark, "SELECT id FROM named_rows WHERE id > ?", [1]).count() == 1
+
+
+def test_day_bounds_do_not_move_with_the_session_zone(spark, tmp_path):
+    from ledgerstack.operators.versions import state_as_of
+
+    path = str(tmp_path / "z")
+    ts = [dt.datetime(2024, 9, 24, 0, 0), dt.datetime(2024, 9, 24, 7, 59), dt.datetime(2024, 9, 24, 23, 59, 59),
+          dt.datetime(2024, 9, 25, 0, 0), dt.datetime(2024, 9, 23, 20, 0)]
+    spark.createDataFrame([(i, 1, t) for i, t in enumerate(ts)], "id int, k int, t timestamp_ntz").write.parquet(path)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Shanghai", "America/Los_Angeles", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.read.parquet(path)
+            assert sorted(r["id"] for r in filter_day(df, "t", "2024-09-24").collect()) == [0, 1, 2], zone
+            last = state_as_of(df, ["k"], "t", dt.datetime(2024, 9, 24, 8, 0)).first()
+            assert last["id"] == 1, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
