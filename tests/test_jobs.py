@@ -243,3 +243,30 @@ def test_daily_increments_continue_past_a_failing_table(spark, source):
     with pytest.raises(RuntimeError, match="no_such_table"):
         ingest.daily_increments(spark, source, db, "2024-09-24", ["no_such_table", "loan_apply"])
     assert spark.table(qualified(db, "ods_loan_apply")).count() == 4
+
+
+def test_quarantine_writes_clean_and_quarantine_tables(spark):
+    from ledgerstack.plans.quality import quarantine_applications
+
+    # Made-up applications: one valid, one with every rule broken that can be, one with NULLs only.
+    apps = spark.createDataFrame([
+        (1, 10, "P1", 100, Decimal("500.00"), 6, 1, T(2024, 1, 1), T(2024, 1, 2)),
+        (2, 99, "PX", 999, Decimal("0.00"), 0, 7, T(2024, 1, 5), T(2024, 1, 4)),
+        (3, None, None, None, None, None, 2, T(2024, 1, 5), None),
+    ], "id long, user_id long, product_code string, channel_id long, apply_amount decimal(12,2), "
+       "apply_term int, apply_status int, apply_time timestamp_ntz, audit_time timestamp_ntz")
+    products = spark.createDataFrame([("P1",)], "product_code string")
+    users = spark.createDataFrame([(10,)], "user_id long")
+    channels = spark.createDataFrame([(100,)], "id long")
+    db = new_database(spark, "q")
+    out = {r["id"]: (r["valid"], list(r["reasons"])) for r in
+           quarantine_applications(spark, apps, products, users, channels, db).collect()}
+    assert out[1] == (True, [])
+    assert out[2] == (False, ["amount_not_positive", "audit_before_apply", "bad_status", "term_not_positive",
+                              "unknown_channel", "unknown_product", "unknown_user"])
+    assert out[3] == (False, ["missing_audit_time"])
+    clean = spark.table(qualified(db, "loan_apply_clean"))
+    assert clean.columns == apps.columns and [r["id"] for r in clean.collect()] == [1]
+    quarantined = spark.table(qualified(db, "loan_apply_quarantine"))
+    assert quarantined.columns == apps.columns + ["reasons"]
+    assert sorted(r["id"] for r in quarantined.collect()) == [2, 3]
