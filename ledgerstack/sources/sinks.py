@@ -44,7 +44,8 @@ def write_hive_text_table(df: DataFrame, name: str) -> DataFrame:
     """Replace ``name`` with a table stored as Hive delimited text.
 
     With Hive support the table is a Hive SerDe text table (``timestamp_ntz``
-    columns become Hive ``TIMESTAMP``, which has no zone).  Without it the same
+    columns become Hive ``TIMESTAMP``, which has no zone; the returned read-back
+    restores the input's column types).  Without it the same
     file layout is written through Spark's text (CSV) source: one line per row,
     U+0001 between fields, ``\\N`` for NULL, no quoting and no trimming, and
     timestamps with microseconds.
@@ -57,7 +58,7 @@ def write_hive_text_table(df: DataFrame, name: str) -> DataFrame:
                      else F.col(f.name) for f in df.schema.fields]
         df.select(*hive_cols).write.mode("overwrite").format("hive").option("fileFormat", "textfile") \
             .saveAsTable(name)
-        return spark.table(name)
+        return spark.table(name).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"""
         CREATE TABLE {name} ({schema_ddl(df.schema)}) USING csv

@@ -33,11 +33,12 @@ CHILD = textwrap.dedent("""
     write_hive_text_table(df, "default.cities")
     out = write_hive_text_table(df, "default.cities")
     same = sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
-    kind = dict(out.dtypes)["updated_at"]
+    kind = dict(spark.table("default.cities").dtypes)["updated_at"]
+    restored = dict(out.dtypes)["updated_at"]
     fmt = spark.sql("DESCRIBE FORMATTED default.cities").where("col_name = 'Serde Library'").first()[1]
     location = spark.sql("DESCRIBE FORMATTED default.cities").where("col_name = 'Location'").first()[1]
     lines = sorted(r[0] for r in spark.read.text(location).collect())
-    print(json.dumps({{"same": same, "serde": fmt, "lines": lines, "kind": kind}}))
+    print(json.dumps({{"same": same, "serde": fmt, "lines": lines, "kind": kind, "restored": restored}}))
 """)
 
 
@@ -51,7 +52,7 @@ def test_hive_serde_text_table_round_trip(tmp_path):
     assert res.returncode == 0, res.stderr[-3000:]
     out = json.loads(res.stdout.strip().splitlines()[-1])
     assert out["same"]
-    assert out["kind"] == "timestamp"
+    assert out["kind"] == "timestamp" and out["restored"] == "timestamp_ntz"
     assert out["serde"].endswith("LazySimpleSerDe")
     assert "3\u0001\u0001\\N\u0001\\N" in out["lines"]
     assert "1\u0001城市 \u0001\\N\u00012024-01-02 03:04:05.678901" in out["lines"]
