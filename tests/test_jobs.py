@@ -1,4 +1,5 @@
 import datetime as dt
+import functools
 import uuid
 from decimal import Decimal
 
@@ -270,3 +271,26 @@ def test_quarantine_writes_clean_and_quarantine_tables(spark):
     quarantined = spark.table(qualified(db, "loan_apply_quarantine"))
     assert quarantined.columns == apps.columns + ["reasons"]
     assert sorted(r["id"] for r in quarantined.collect()) == [2, 3]
+
+
+def test_daily_snapshot_folding_equals_full_recomputation(spark, folder):
+    from ledgerstack.sources.files import read_table
+
+    ch = read_table(spark, folder, "channel_info")
+    days = [dt.date(2024, 9, 22), dt.date(2024, 9, 23), dt.date(2024, 9, 24), dt.date(2024, 9, 25)]
+    # Derived snapshots: a fee change on day 2, channels dropped on day 3, some back and renamed on day 4.
+    fee = F.when(F.col("id") % 10 == 0, F.col("channel_cus_fee") + F.lit(1).cast("decimal(12,2)")) \
+        .otherwise(F.col("channel_cus_fee")).cast("decimal(12,2)")
+    snaps = [ch, ch.withColumn("channel_cus_fee", fee)]
+    snaps.append(snaps[1].where(F.col("id") % 25 != 0))
+    snaps.append(snaps[1].withColumn("name", F.when(F.col("id") % 7 == 0, F.concat("name", F.lit(" "))).otherwise(F.col("name"))))
+    attrs = snapshots.CHANNEL_VERSION_ATTRIBUTES
+    history = None
+    for d, s in zip(days, snaps):
+        history = snapshots.apply_snapshot(history, s, "id", attrs, d)
+    full = snapshots.validity_ranges(
+        functools.reduce(lambda a, b: a.unionByName(b), [s.withColumn("day", F.lit(d)) for d, s in zip(days, snaps)]),
+        "id", "day", attrs)
+    cols = ["id", *attrs, "valid_from", "valid_to", "is_current"]
+    a, b = history.select(*cols), full.select(*cols)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
