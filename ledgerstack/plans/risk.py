@@ -56,7 +56,7 @@ def loan_labels(loans: DataFrame, items: DataFrame, as_of: _dt.date = REPORT_DAT
 
 
 def risk_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_n" for c in NUMERIC], strategy="median")
@@ -65,7 +65,7 @@ def risk_pipeline() -> Pipeline:
     feats = VectorAssembler(inputCols=["num"] + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, ohe, imp, num, scale, feats, lr])
+    return Pipeline(stages=[idx, ohe, imp, num, scale, feats, lr])
 
 
 def score_loans(loans: DataFrame, applications: DataFrame, users: DataFrame, items: DataFrame,
