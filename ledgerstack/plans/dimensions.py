@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.credit import REPORT_DATE
-from ..functions.dates import (NO_EXPIRY_MARKER, is_iso_date, parse_iso_date, week_of_year,
-                               zero_date_to_null, zodiac_sign as zodiac_expr)
+from ..functions.dates import (CALENDAR_GROUPS, NO_EXPIRY_MARKER, audit_stamps, calendar_group, is_iso_date,
+                               parse_iso_date, week_of_year, zero_date_to_null, zodiac_sign as zodiac_expr)
 from ..functions.text import lower_tail as lower_tail_expr
 from ..functions.text import trim_ws
 from ..operators.calendar import calendar_from_dates, date_bounds, date_spine, register_calendar_function
@@ -312,3 +312,107 @@ CALENDAR_LENDING_PERIOD_SQL = CALENDAR_MONDAY_SQL.replace(
     "(SELECT max(due_date) FROM repay_plan_item) AS hi) b").replace(
     "CAST((dayofyear(d + CAST(7 - isodow(d) AS INTEGER)) + 6) // 7 AS INTEGER) AS wk",
     "CAST((dayofyear(d + CAST(6 - dayofweek(d) AS INTEGER)) + 6) // 7 AS INTEGER) AS wk")
+
+
+# ------------------------------------------------------------------ calendar field groups over lending days
+def lending_days(loans: DataFrame) -> DataFrame:
+    """Distinct days on which at least one loan was lent (a partial-then-final hash aggregate)."""
+    return loans.select(F.to_date("lend_time").alias("day")).where(F.col("day").isNotNull()).distinct()
+
+
+def calendar_fields(days: DataFrame, group: str, column: str = "day", week_rule: str = "sunday") -> DataFrame:
+    """Each date with the calendar fields of one group (see ``CALENDAR_GROUPS``)."""
+    return days.select(column, *calendar_group(column, group, week_rule))
+
+
+def _lending_day_fields(spark: SparkSession, folder: str, group: str) -> DataFrame:
+    return calendar_fields(lending_days(read_table(spark, folder, "loan_credit")), group)
+
+
+def cal_date_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact day key and ISO label of every lending day."""
+    return _lending_day_fields(spark, folder, "date_keys")
+
+
+def cal_day_of_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Day of month and its label for every lending day."""
+    return _lending_day_fields(spark, folder, "day_of_month")
+
+
+def cal_day_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Day of year and its label for every lending day."""
+    return _lending_day_fields(spark, folder, "day_of_year")
+
+
+def cal_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday number (Monday 1 to Sunday 7) and English name of every lending day."""
+    return _lending_day_fields(spark, folder, "weekday")
+
+
+def cal_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month number, month key and the two month labels of every lending day."""
+    return _lending_day_fields(spark, folder, "month")
+
+
+def cal_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Year and year label of every lending day."""
+    return _lending_day_fields(spark, folder, "year")
+
+
+def cal_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter key, quarter number and the two quarter labels of every lending day."""
+    return _lending_day_fields(spark, folder, "quarter")
+
+
+def calendar_days_stamped(days: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
+    """Day keys with the three audit stamps, all taken from one instant."""
+    return days.select("day", *calendar_group("day", "date_keys"), *audit_stamps(as_of))
+
+
+def audit_stamps_query(spark: SparkSession, folder: str, as_of: str = CALENDAR_AS_OF) -> DataFrame:
+    """Lending days with their day keys and the create, update and ETL stamps of one load."""
+    return calendar_days_stamped(lending_days(read_table(spark, folder, "loan_credit")), as_of)
+
+
+# DuckDB expressions for the calendar fields of date ``{d}``, in column order (Sunday week rule).
+_CALENDAR_FIELDS_DUCKDB = {
+    "dateId": "strftime({d}, '%Y%m%d')",
+    "date_desc": "strftime({d}, '%Y-%m-%d')",
+    "day_of_month": "CAST(day({d}) AS VARCHAR)",
+    "day_of_month_desc": "concat(strftime({d}, '%Y'), '年', month({d}), '月第', day({d}), '天')",
+    "day_of_year": "CAST(dayofyear({d}) AS VARCHAR)",
+    "day_of_year_desc": "concat(strftime({d}, '%Y'), '年第', dayofyear({d}), '天')",
+    "weekDayId": "CAST(isodow({d}) AS VARCHAR)",
+    "weekDay_desc": "dayname({d})",
+    "month_of_year": "CAST(month({d}) AS VARCHAR)",
+    "month_of_year_desc": "concat(strftime({d}, '%Y'), '年第', month({d}), '月')",
+    "monthId": "strftime({d}, '%Y%m')",
+    "month_desc": "strftime({d}, '%Y-%m')",
+    "yearId": "CAST(year({d}) AS VARCHAR)",
+    "year_desc": "concat(year({d}), '年')",
+    "quarterId": "concat(strftime({d}, '%Y'), '0', quarter({d}))",
+    "quarter_desc": "concat(strftime({d}, '%Y'), '-Q', quarter({d}))",
+    "quarter_of_year": "CAST(quarter({d}) AS VARCHAR)",
+    "quarter_of_year_desc": "concat(strftime({d}, '%Y'), '年', quarter({d}), '季度')",
+}
+
+_LENDING_DAYS_DUCKDB = "(SELECT DISTINCT CAST(lend_time AS DATE) AS day FROM loan_credit WHERE lend_time IS NOT NULL)"
+
+
+def lending_day_fields_sql(group: str) -> str:
+    """DuckDB reference SQL: lending days with the calendar fields of one group."""
+    fields = ", ".join(f"{_CALENDAR_FIELDS_DUCKDB[n].format(d='day')} AS {n}" for n in CALENDAR_GROUPS[group])
+    return f"SELECT day, {fields} FROM {_LENDING_DAYS_DUCKDB} t"
+
+
+DAY_KEYS_SQL = lending_day_fields_sql("date_keys")
+DAY_OF_MONTH_SQL = lending_day_fields_sql("day_of_month")
+DAY_OF_YEAR_SQL = lending_day_fields_sql("day_of_year")
+WEEKDAY_SQL = lending_day_fields_sql("weekday")
+MONTH_FIELDS_SQL = lending_day_fields_sql("month")
+YEAR_FIELDS_SQL = lending_day_fields_sql("year")
+QUARTER_FIELDS_SQL = lending_day_fields_sql("quarter")
+STAMPED_DAYS_SQL = DAY_KEYS_SQL.replace(
+    " FROM (SELECT DISTINCT",
+    ", '2024-09-24 12:00:00' AS create_time, '2024-09-24 12:00:00' AS update_time,"
+    " '2024-09-24 12:00:00' AS etl_time FROM (SELECT DISTINCT", 1)

@@ -124,3 +124,29 @@ def test_calendar_groups_cover_the_calendar_columns(spark):
     df = spark.createDataFrame([(dt.date(2024, 2, 29),)], "d date")
     row = df.select(*calendar_group("d", "quarter"), *calendar_group("d", "weekday")).first()
     assert tuple(row) == ("202401", "2024-Q1", "1", "2024年1季度", "4", "Thursday")
+
+
+def test_stamps_share_one_instant(spark):
+    from ledgerstack.functions.dates import audit_stamps, load_stamps
+
+    df = spark.range(3)
+    rows = df.select(*audit_stamps(AS_OF), *load_stamps(AS_OF)).distinct().collect()
+    assert [tuple(r) for r in rows] == [(AS_OF, AS_OF, AS_OF, AS_OF, "2024-09-24")]
+    now = df.select(*audit_stamps(), *load_stamps()).distinct().collect()
+    assert len(now) == 1 and len({now[0][0], now[0][1], now[0][2], now[0][3]}) == 1
+    assert now[0][4] == now[0][0][:10]
+
+
+def test_calendar_fields_of_edge_days(spark):
+    from ledgerstack.plans.dimensions import calendar_fields, lending_days
+
+    # Made-up loans: a year-end day, a leap day, a repeated day and a NULL lending time.
+    loans = spark.createDataFrame(
+        [(dt.datetime(2023, 12, 31, 23, 59, 59),), (dt.datetime(2024, 2, 29, 0, 0),),
+         (dt.datetime(2024, 2, 29, 18, 30),), (None,)], "lend_time timestamp")
+    days = lending_days(loans)
+    assert days.count() == 2
+    got = {r["day"].isoformat(): tuple(r)[1:] for r in calendar_fields(days, "day_of_year").collect()}
+    assert got == {"2023-12-31": ("365", "2023年第365天"), "2024-02-29": ("60", "2024年第60天")}
+    weekdays = {r["day"].isoformat(): r["weekDay_desc"] for r in calendar_fields(days, "weekday").collect()}
+    assert weekdays == {"2023-12-31": "Sunday", "2024-02-29": "Thursday"}

@@ -1,6 +1,6 @@
 """Physical plan checks: pushdown, map-side reduction and broadcast of size-checked lookups."""
 
-from ledgerstack.plans import changelog, reports
+from ledgerstack.plans import changelog, dimensions, raw_layer, reports
 from ledgerstack.plans.common import current_applications
 from ledgerstack.sources.files import read_table
 
@@ -28,3 +28,19 @@ def test_column_pruning_reaches_the_scan(spark, folder):
     plan = _plan(changelog.repay_log_upsert(spark, folder))
     assert "ReadSchema: struct<his_id:bigint,item_id:bigint,loan_id:bigint,period_no:int,op_type:string" in plan
     assert "created_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_projection_reads_only_the_named_columns(spark, folder):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(raw_layer.project_columns_query(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schema = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert schema.count(":") == 8 and "status" not in schema
+
+
+def test_lending_days_reduce_before_the_shuffle(spark, folder):
+    plan = _plan(dimensions.cal_quarter(spark, folder))
+    assert plan.count("HashAggregate") >= 2 and "Python" not in plan
+    assert "PushedFilters: [IsNotNull(lend_time)], ReadSchema: struct<lend_time:timestamp_ntz>" in plan

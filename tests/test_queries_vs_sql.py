@@ -25,6 +25,14 @@ CASES = [
     (dimensions.dim_user, dimensions.USER_DIMENSION_SQL),
     (dimensions.dim_manager, dimensions.MANAGER_DIMENSION_SQL),
     (dimensions.cal_week, dimensions.WEEK_NUMBERS_SQL),
+    (dimensions.cal_date_keys, dimensions.DAY_KEYS_SQL),
+    (dimensions.cal_day_of_month, dimensions.DAY_OF_MONTH_SQL),
+    (dimensions.cal_day_of_year, dimensions.DAY_OF_YEAR_SQL),
+    (dimensions.cal_weekday, dimensions.WEEKDAY_SQL),
+    (dimensions.cal_month, dimensions.MONTH_FIELDS_SQL),
+    (dimensions.cal_year, dimensions.YEAR_FIELDS_SQL),
+    (dimensions.cal_quarter, dimensions.QUARTER_FIELDS_SQL),
+    (dimensions.audit_stamps_query, dimensions.STAMPED_DAYS_SQL),
     (dimensions.date_spine_query, dimensions.DUE_DATE_SPINE_SQL),
     (dimensions.calendar_rows_query, dimensions.CALENDAR_MONDAY_SQL),
     (dimensions.zodiac_sign, dimensions.USER_ZODIAC_SQL),
@@ -47,6 +55,9 @@ CASES = [
     (raw_layer.filter_predicate_query, raw_layer.REJECTED_MULTI_LENDER_SQL),
     (raw_layer.sql_query_query, raw_layer.ACTIVE_CHANNELS_DUCKDB_SQL),
     (raw_layer.preview_query, raw_layer.FIRST_LOANS_SQL),
+    (raw_layer.temp_view_query, raw_layer.APPLICATIONS_BY_STATUS_DUCKDB_SQL),
+    (raw_layer.project_columns_query, raw_layer.CHANNEL_PROJECTION_SQL),
+    (raw_layer.load_stamps_query, raw_layer.PRODUCTS_STAMPED_SQL),
     (raw_layer.table_scan_query, raw_layer.ALL_APPLICATIONS_SQL),
     (raw_layer.sink_hive_format_query, raw_layer.CITIES_SQL),
     (dimensions.calendar_sql_function_query, dimensions.CALENDAR_LENDING_PERIOD_SQL),
