@@ -76,12 +76,14 @@ def score_loans(loans: DataFrame, applications: DataFrame, users: DataFrame, ite
     Scored loans' labels are never read: labels are joined to the training rows only.
     """
     checkpoint_dir(loans.sparkSession)
-    # Fitting makes several passes (indexers, imputer, scaler, optimiser); the
-    # per-loan feature rows are checkpointed once instead of re-joined per pass.
-    feats = loan_features(loans, applications, users).checkpoint(eager=True)
     day = F.to_date("lend_time")
+    feats = loan_features(loans, applications, users)
+    # Fitting makes several passes (indexers, imputer, scaler, optimiser); the
+    # labelled training rows are checkpointed once so neither the feature joins
+    # nor the label aggregation over the instalments is redone per pass.
     train = (feats.where(day < F.lit(train_before))
-             .join(loan_labels(loans.where(F.to_date("lend_time") < F.lit(train_before)), items), "loan_id"))
+             .join(loan_labels(loans.where(day < F.lit(train_before)), items), "loan_id")
+             .checkpoint(eager=True))
     model = risk_pipeline().fit(train)
     scoring = feats.where((day >= F.lit(score_from)) & (day <= F.lit(score_to)))
     return model.transform(scoring).select(
