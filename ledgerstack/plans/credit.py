@@ -9,7 +9,6 @@ number of month ends in the report window, a parameter, whatever the data.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,33 +410,44 @@ def roll_forecast(spark: SparkSession, loans: DataFrame, items: DataFrame,
 
     Transition shares come from the month pairs starting ``first_pair`` to
     ``last_pair``; a state with no observed exit stays where it is.  The
-    transition counts are computed in one pass and checkpointed; every step
-    after that is a join of two frames with one row per state (pair).
+    transition counts are computed in one pass and checkpointed.  The matrix
+    and the starting vector have one entry per delinquency state (pair), so
+    both are gathered into a single row and the month steps run as one SQL
+    higher-order expression, in one job, however many months are asked for.
     """
     checkpoint_dir(spark)
     counts = transitions_and_positions(loans, items).checkpoint(eager=True)
     moves = (counts.where(F.col("to_state").isNotNull()
                           & (F.col("from_month") >= first_pair) & (F.col("from_month") <= last_pair))
              .groupBy("from_state", "to_state").agg(F.sum("n_loans").alias("n")))
-    states = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in DELINQUENCY_STATES])).alias("state"))
     totals = moves.groupBy("from_state").agg(F.sum("n").alias("tot"))
     observed = (moves.join(totals, "from_state")
                 .select("from_state", "to_state", (F.col("n") / F.col("tot")).cast("double").alias("p")))
-    stay = (states.join(totals, states.state == totals.from_state, "left_anti")
-            .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"), F.lit(1.0).alias("p")))
-    matrix = F.broadcast(observed.unionByName(stay).checkpoint(eager=True))
-    v0 = counts.where(F.col("to_state").isNull()).groupBy(F.col("from_state").alias("state")) \
-        .agg(F.sum("n_loans").cast("double").alias("x"))
-    v = states.join(v0, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
-    out = []
-    for m in range(1, months + 1):
-        nxt = (v.join(matrix, v.state == matrix.from_state)
-               .groupBy("to_state").agg(F.sum(F.col("x") * F.col("p")).alias("x"))
-               .withColumnRenamed("to_state", "state"))
-        v = (states.join(nxt, "state", "left").select("state", F.coalesce("x", F.lit(0.0)).alias("x"))
-             .checkpoint(eager=True))
-        out.append(v.select(F.lit(m).alias("month_ahead"), "state", F.col("x").alias("expected_loans")))
-    return functools.reduce(lambda a, b: a.unionByName(b), out)
+    starts = (counts.where(F.col("to_state").isNull())
+              .groupBy("from_state").agg(F.sum("n_loans").cast("double").alias("x")))
+    states = "array(" + ", ".join(f"'{st}'" for st in DELINQUENCY_STATES) + ")"
+    n = len(DELINQUENCY_STATES)
+    # p[i][j]: share moving from state i to state j; rows with no observed exit keep their loans.
+    matrix = F.expr(f"""transform({states}, (fs, i) -> transform({states}, (ts, j) ->
+        CASE WHEN NOT exists(m, e -> e.from_state = fs) THEN IF(i = j, 1D, 0D)
+             ELSE coalesce(aggregate(filter(m, e -> e.from_state = fs AND e.to_state = ts), 0D,
+                                     (a, e) -> a + e.p), 0D) END))""")
+    start = F.expr(f"""transform({states}, st -> coalesce(aggregate(filter(v, e -> e.from_state = st), 0D,
+        (a, e) -> a + e.x), 0D))""")
+    steps = F.expr(f"""slice(aggregate(sequence(1, {months}), array(v0),
+        (h, k) -> concat(h, array(transform(sequence(0, {n - 1}), j ->
+            aggregate(sequence(0, {n - 1}), 0D, (a, i) -> a + element_at(h, -1)[i] * p[i][j]))))), 2, {months})""")
+    entries = observed.withColumn("x", F.lit(None).cast("double")).unionByName(
+        starts.select("from_state", F.lit(None).cast("string").alias("to_state"),
+                      F.lit(None).cast("double").alias("p"), "x"))
+    is_move = F.col("to_state").isNotNull()
+    gathered = entries.agg(F.collect_list(F.when(is_move, F.struct("from_state", "to_state", "p"))).alias("m"),
+                           F.collect_list(F.when(~is_move, F.struct("from_state", "x"))).alias("v"))
+    return (gathered.select(matrix.alias("p"), start.alias("v0"))
+            .select(F.posexplode(steps).alias("step", "vec"))
+            .select((F.col("step") + 1).alias("month_ahead"),
+                    F.posexplode("vec").alias("i", "expected_loans"))
+            .select("month_ahead", F.expr(f"{states}[i]").alias("state"), "expected_loans"))
 
 
 def roll_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
