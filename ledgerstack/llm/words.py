@@ -21,14 +21,18 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
-def _table(word_byte) -> np.ndarray:
-    """Byte map: 0 for separators, else the byte that counts in a word (A-Z lower-cased)."""
-    low = [b + 32 if 65 <= b <= 90 else b for b in range(256)]
-    return np.array([b if word_byte(b) else 0 for b in low], dtype=np.uint8)
+def _table(word_byte, lower: bool = True) -> np.ndarray:
+    """Byte map: 0 for separators, else the byte that counts in a word; 255, never in UTF-8, stands for NUL."""
+    low = [b + 32 if lower and 65 <= b <= 90 else b for b in range(256)]
+    return np.array([(b or 255) if word_byte(b) else 0 for b in low], dtype=np.uint8)
 
 
 #: Words are runs without ASCII white space.
 BY_SPACE = _table(lambda b: b not in _WHITE)
+#: The same, with upper and lower case told apart.
+BY_SPACE_CASED = _table(lambda b: b not in _WHITE, lower=False)
+#: "Words" are lines that aren't empty.
+LINES = _table(lambda b: b != 10, lower=False)
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALPHANUMERIC = _table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
 
@@ -41,7 +45,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray  # one more than rows: words of row i are first[i]:first[i + 1]
-    data: np.ndarray  # lower-cased bytes, 0 where no word is
+    data: np.ndarray  # bytes as mapped by the table, 0 where no word is
     offsets: np.ndarray
 
     def rows(self) -> np.ndarray:
