@@ -143,7 +143,7 @@ def judge(docs: DataFrame, path: str | None = None, band: float = BAND) -> DataF
 
     ``docs`` has ``doc_id``, ``lang`` and ``text``; other columns are ignored.  Bands are measured per
     language and doubling of length; a NULL language is one of its own.  Rare groups use the bands of
-    all languages at that length.  A text without words is typical of nothing: it has no tokens, and
+    all languages at that length, however few texts that has.  A text without words is typical of nothing: it has no tokens, and
     ``typical`` is false.  Repeated rows are judged one by one.
     """
     size = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
@@ -161,7 +161,7 @@ def judge(docs: DataFrame, path: str | None = None, band: float = BAND) -> DataF
         return F.pow(F.greatest(sign * (F.col(c) - usual["middle"]) / usual["spread"], F.lit(0.0)), 2)
 
     distance = F.sqrt(worse("chars_per_token") + worse("token_entropy") + worse("byte_share"))
-    typical = F.coalesce(distance <= band, F.lit(False))
+    typical = (F.col("n_tokens") > 0) & (distance <= band)
     return both.select("doc_id", "lang", *COUNTS, "n_tokens", "chars_per_token", "byte_share", "token_entropy",
                        typical.alias("typical"))
 

@@ -39,12 +39,12 @@ def test_counts_of_odd_texts():
 def test_noise_is_told_from_text(spark):
     rng = random.Random(8)
     words = "the of and to in that is was for on as with his they at be this from have or by one had not".split()
-    plain = [(i, " ".join(rng.choice(words) for _ in range(200)), "en", "x") for i in range(300)]
-    odd = [(1000, "THE!! OF!! " * 90, "en", "x"), (1001, " ".join(f"{w}%%%" for w in words * 7), None, "x"),
-           (1002, "the " * 200, "xx", "x"), (1003, None, "en", None), (1004, "", None, None)]
+    plain = [(i, " ".join(rng.choice(words) for _ in range(180)), "en", "x") for i in range(300)]
+    odd = [(1000, "THE!! OF!! " * 40, "en", "x"), (1001, " ".join(f"{w}%%%" for w in words * 2), None, "x"),
+           (1002, "the " * 180, "xx", "x"), (1003, None, "en", None), (1004, "", None, None)]
     docs = spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, n_tokens string")
     typical = {r.doc_id: r.typical for r in judge(docs).collect()}
     assert len(typical) == 305
     assert sum(typical[i] for i in range(300)) >= 297
-    assert not any(typical[i] for i in range(1000, 1005))
+    assert [i for i in range(1000, 1005) if typical[i]] == []
     assert judge(docs.limit(0)).count() == 0
