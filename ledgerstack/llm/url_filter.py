@@ -47,7 +47,7 @@ LABELLED_URLS = [
 GRAMS = (3, 4)
 FEATURES = 1 << 16
 #: Blocked from this chance on: only what looks clearly like the blocked examples.
-BLOCK_FROM = 0.7
+BLOCK_FROM = 0.8
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
