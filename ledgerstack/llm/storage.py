@@ -2,28 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from ..session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name below ``spark.checkpoint.dir``, which all executors share."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back, so that later steps don't recompute it.
+from ..sources.shared import new_folder, stored
 
-    The files survive lost executors.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "open_folder", "stored"]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
