@@ -170,8 +170,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of several rows with that id, one stays; rows without ``doc_id`` stay, since none can be told apart.
     """
     first = near_duplicates(docs).filter("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    kept = named.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 

@@ -176,21 +176,37 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tup
     return (words, fit_weights(examples, _some(features), len(words), prior)) if examples else nothing
 
 
+def _scores(texts: pa.Array, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    found = [np.zeros(0)]
+    for piece in pieces(texts):
+        some = texts[piece]
+        rows, at = _weighed_words(some, words)
+        total = np.bincount(rows, weights=weights[at], minlength=len(some)) + weights[-1]
+        found.append(1 / (1 + np.exp(-np.clip(total, -50, 50))))
+    return np.concatenate(found)
+
+
 def score(docs: DataFrame, words: np.ndarray, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``score`` of every whole text; a text without weighed words has the constant's score."""
     def scores(batches):
         for batch in batches:
-            for piece in pieces(batch.column("text")):
-                texts = batch.column("text")[piece]
-                rows, at = _weighed_words(texts, words)
-                total = np.bincount(rows, weights=weights[at], minlength=len(texts)) + weights[-1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[piece], pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))],
-                    ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(_scores(batch.column("text"), words, weights))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scores, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, all columns kept."""
+    words, weights = learn(docs, labels)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), words, weights) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document, learnt without the labels and texts of the held-out quarter."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
