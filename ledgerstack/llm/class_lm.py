@@ -60,10 +60,10 @@ class ClassModel:
         self.counts = counts
         total = counts.agg(F.sum("count").alias("n"), F.count("*").alias("words")).first()
         self.n, self.n_words = total.n or 0, total.words
-        known = counts.filter(F.col("count") * LOOKUP_WORDS >= self.n).toPandas()
-        order = np.argsort(known["word"].to_numpy(dtype=np.int64))
-        self.words = known["word"].to_numpy(dtype=np.int64)[order]
-        self.word_counts = known["count"].to_numpy(dtype=np.int64)[order]
+        known = counts.filter(F.col("count") * LOOKUP_WORDS >= self.n).toArrow()
+        order = np.argsort(known["word"].to_numpy())
+        self.words = known["word"].to_numpy()[order]
+        self.word_counts = known["count"].to_numpy()[order]
         # Clustered words are numbered by frequency; then come all other words, and the end of a text.
         end = self.words == _END.view(np.int64)
         ranked = np.lexsort((self.words, np.where(end, 0, -self.word_counts)))[:min(CLUSTERED, len(known) - end.sum())]
@@ -116,9 +116,9 @@ class ClassModel:
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
         rows = encoded.select("numbers").mapInArrow(count, "cell long, n long").groupBy("cell").agg(
-            F.sum("n").alias("n")).toPandas()  # at most two per clustered word and class
+            F.sum("n").alias("n")).toArrow()  # at most two per clustered word and class
         total = np.zeros(2 * (end + 1) * width)
-        total[rows["cell"].to_numpy(dtype=np.int64)] = rows["n"]
+        total[rows["cell"].to_numpy()] = rows["n"].to_numpy()
         return tuple(total.reshape(2, end + 1, width))
 
     def cluster(self, encoded: DataFrame, rounds: int = ROUNDS) -> None:

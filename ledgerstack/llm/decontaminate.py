@@ -82,9 +82,9 @@ def _known(words, widths: list[int], bits: np.ndarray):
 
 def _slot_bits(tokens: DataFrame) -> np.ndarray:
     """The shingles' slots as bits; at most ``FILTER_SLOTS`` numbers reach the driver."""
-    rows = tokens.select(F.col("shingle").bitwiseAND(FILTER_SLOTS - 1).alias("slot")).distinct().toPandas()
+    rows = tokens.select(F.col("shingle").bitwiseAND(FILTER_SLOTS - 1).alias("slot")).distinct().toArrow()
     bits = np.zeros(FILTER_SLOTS, dtype=np.uint8)
-    bits[rows["slot"].to_numpy(dtype=np.int64)] = 1
+    bits[rows["slot"].to_numpy()] = 1
     return np.packbits(bits, bitorder="little")
 
 

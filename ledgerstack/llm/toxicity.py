@@ -112,8 +112,8 @@ def _features(docs: DataFrame, toxic: np.ndarray, words: np.ndarray) -> DataFram
 
 
 def _some(features: DataFrame) -> list[np.ndarray]:
-    rows = features.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select("words").toPandas()
-    return [np.asarray(words, dtype=np.int64) for words in rows["words"]]
+    rows = features.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select("words").toArrow()
+    return [words.values.to_numpy().astype(np.int64) for words in rows["words"]]
 
 
 def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n_words: int, prior: float) -> np.ndarray:
@@ -165,8 +165,8 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tup
              .groupBy("doc_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("mark")))
     labelled = marks.agg(F.avg("mark")).first()[0] or 0.0
     prior = min(max(prior or labelled, 0.01), 0.99)
-    ids = marks.filter("mark = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).toPandas()
-    toxic, n_all = np.sort(ids["doc_id"].to_numpy(dtype=np.int64)), docs.count()
+    ids = marks.filter("mark = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).toArrow()
+    toxic, n_all = np.sort(ids["doc_id"].to_numpy()), docs.count()
     nothing = np.zeros(0, np.int64), np.array([np.log(prior / (1 - prior))])
     if not len(toxic) or not n_all:
         return nothing
