@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast, unique_by
+from ..operators.joins import unique_by
 from ..operators.versions import latest_by_key
 from ..sources.files import read_table
 from ..functions.text import trim_ws
 
-# Rows kept per lookup before it is considered too large to broadcast.
-LOOKUP_ROWS = 1_000_000
-
 
 def current_applications(loan_apply: DataFrame) -> DataFrame:
     """Newest version of each application (greatest ``updated_at`` per ``id``).
@@ -32,7 +29,7 @@ def city_places(dict_citys: DataFrame, dict_provinces: DataFrame) -> DataFrame:
                           "province_code", "id").drop("id")
     cities = unique_by(dict_citys.select("city_code", "city_name", "province_code", "id"),
                        "city_code", "id").drop("id")
-    return (cities.join(bounded_broadcast(provinces, LOOKUP_ROWS), "province_code", "left")
+    return (cities.join(provinces, "province_code", "left")
             .select("city_code", trim_ws("city_name").alias("city_name"),
                     F.when(F.col("province_name").isNotNull() | F.col("region_name").isNotNull(),
                            F.col("province_code")).alias("province_code"),
@@ -52,4 +49,4 @@ def loans_with_place(loans: DataFrame, applications: DataFrame, places: DataFram
     apps = applications.select(F.col("id").alias("apply_id"), "city_code")
     place = places.select("city_code", "province_code", "province_name", "region_name")
     return (loans.join(apps, "apply_id", "left")
-            .join(bounded_broadcast(place, LOOKUP_ROWS), "city_code", "left"))
+            .join(place, "city_code", "left"))

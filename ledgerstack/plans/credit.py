@@ -388,12 +388,12 @@ def transitions_and_positions(loans: DataFrame, items: DataFrame, first: _dt.dat
                               last: _dt.date = REPORT_DATE) -> DataFrame:
     """One small aggregate holding both the monthly transitions and the last month-end positions.
 
-    Rows with ``to_state`` NULL count the loans in each state at the last month
+    A loan lent in the last month has a position but no transition.  Rows with ``to_state`` NULL count the loans in each state at the last month
     end, so one pass over the loans feeds both the matrix and the start vector.
     """
     base, k = _loan_states_base(loans, items, first, last)
     pairs = F.expr(f"""concat(
-        transform(sequence(start, {k - 2}), i -> named_struct(
+        transform(filter(sequence(start, {k - 2}), i -> i >= start AND i <= {k - 2}), i -> named_struct(
             'i', i, 'f', {_state_sql('i', first)}, 'to', {_state_sql('i + 1', first)})),
         array(named_struct('i', {k - 1}, 'f', {_state_sql(str(k - 1), first)}, 'to', CAST(NULL AS STRING))))""")
     return (base.where(F.col("start") <= k - 1).select(F.explode(pairs).alias("p"))
@@ -546,8 +546,6 @@ GROUP BY l.manager_id, m.manager_name
 def manager_portfolio(loans: DataFrame, items: DataFrame, managers: DataFrame,
                       as_of: _dt.date = REPORT_DATE) -> DataFrame:
     """Per account manager: loans, amount lent, and loans and amount 30+ days overdue by ``as_of``."""
-    from ..operators.joins import bounded_broadcast
-    from .common import LOOKUP_ROWS
 
     bad = bad_from_dates(items).withColumnRenamed("loan_id", "id")
     is_bad = F.coalesce(F.col("bad_from") <= F.lit(as_of), F.lit(False))
@@ -558,7 +556,7 @@ def manager_portfolio(loans: DataFrame, items: DataFrame, managers: DataFrame,
                 F.count(F.when(is_bad, 1)).alias("bad_loans"),
                 F.coalesce(money_sum(F.when(is_bad, F.col("loan_amount"))), zero_money()).alias("bad_amount")))
     names = managers.select(F.col("id").alias("manager_id"), "manager_name")
-    return (per.join(bounded_broadcast(names, LOOKUP_ROWS), "manager_id", "left")
+    return (per.join(names, "manager_id", "left")
             .select("manager_id", "manager_name", "n_loans", "lent_amount", "bad_loans", "bad_amount",
                     (F.col("bad_amount").cast("double") / F.col("lent_amount").cast("double")).alias("bad_rate")))
 

@@ -13,9 +13,9 @@ from ..functions.dates import (CALENDAR_GROUPS, NO_EXPIRY_MARKER, audit_stamps,
 from ..functions.text import lower_tail as lower_tail_expr
 from ..functions.text import trim_ws
 from ..operators.calendar import calendar_from_dates, date_bounds, date_spine, register_calendar_function
-from ..operators.joins import bounded_broadcast, unique_by
+from ..operators.joins import unique_by
 from ..sources.files import read_table
-from .common import LOOKUP_ROWS, city_places
+from .common import city_places
 
 # ------------------------------------------------------------------ cities
 CITY_DIMENSION_SQL = """
@@ -32,7 +32,7 @@ def city_dimension(dict_citys: DataFrame, dict_provinces: DataFrame) -> DataFram
     """One row per city: trimmed name, level, province code and the province's names."""
     provinces = unique_by(dict_provinces.select("province_code", "province_name", "region_name", "id"),
                           "province_code", "id").drop("id")
-    return (dict_citys.join(bounded_broadcast(provinces, LOOKUP_ROWS), "province_code", "left")
+    return (dict_citys.join(provinces, "province_code", "left")
             .select("city_code", trim_ws("city_name").alias("city_name"), "city_level",
                     "province_code", "province_name", "region_name"))
 
@@ -53,7 +53,7 @@ def user_dimension(users: DataFrame, places: DataFrame, as_of: _dt.date = REPORT
     """Clean borrower dimension: trimmed name, normalised gender, parsed ID expiry, age, places."""
     g = F.upper(trim_ws("gender"))
     place = places.select("city_code", "city_name", "province_name", "region_name")
-    return (users.join(bounded_broadcast(place, LOOKUP_ROWS), "city_code", "left")
+    return (users.join(place, "city_code", "left")
             .select("user_id", "user_no", trim_ws("real_name").alias("real_name"),
                     F.when(g.isin("M", "F"), g).alias("gender"),
                     "birth_date", age_on("birth_date", as_of).alias("age"),
@@ -93,8 +93,8 @@ def manager_dimension(managers: DataFrame, channels: DataFrame, places: DataFram
     """Account managers with channel, city, province and region names, activity and tenure."""
     ch = channels.select(F.col("id").alias("channel_id"), F.col("name").alias("channel_name"))
     place = places.select("city_code", "city_name", "province_name", "region_name")
-    return (managers.join(bounded_broadcast(ch, LOOKUP_ROWS), "channel_id", "left")
-            .join(bounded_broadcast(place, LOOKUP_ROWS), "city_code", "left")
+    return (managers.join(ch, "channel_id", "left")
+            .join(place, "city_code", "left")
             .select("id", "manager_no", trim_ws("manager_name").alias("manager_name"),
                     "channel_id", "channel_name", "city_name", "province_name", "region_name",
                     (F.col("status") == 1).alias("is_active"),

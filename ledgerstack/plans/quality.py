@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.credit import due_amount, repaid_amount
-from ..operators.joins import bounded_broadcast
 from ..sources.files import read_table
-from .common import LOOKUP_ROWS, current_applications
+from .common import current_applications
 
 # ------------------------------------------------------------------ instalment status
 STATUS_ISSUES_SQL = """
@@ -93,13 +92,10 @@ def check_applications(applications: DataFrame, products: DataFrame, users: Data
                        channels: DataFrame) -> DataFrame:
     """Application rows with ``valid`` and the sorted names of the rules they fail.
 
-    Product and channel lookups are broadcast after a size check; users grow
-    with the data, so they are joined by key as a de-duplicated id list.
+    Products, channels and users are joined by key as de-duplicated id lists.
     """
-    known_products = bounded_broadcast(
-        products.select("product_code").distinct().withColumn("__p", F.lit(True)), LOOKUP_ROWS)
-    known_channels = bounded_broadcast(
-        channels.select(F.col("id").alias("channel_id")).distinct().withColumn("__c", F.lit(True)), LOOKUP_ROWS)
+    known_products = products.select("product_code").distinct().withColumn("__p", F.lit(True))
+    known_channels = channels.select(F.col("id").alias("channel_id")).distinct().withColumn("__c", F.lit(True))
     known_users = users.select("user_id").distinct().withColumn("__u", F.lit(True))
     a = (applications.join(known_products, "product_code", "left")
          .join(known_channels, "channel_id", "left")

@@ -18,9 +18,8 @@ from ..functions.credit import (DPD_BUCKETS, MONEY, REPORT_DATE, days_past_due,
                                 zero_money)
 from ..functions.dates import month_key, quarter_desc
 from ..operators.calendar import calendar_from_dates, date_spine
-from ..operators.joins import bounded_broadcast
 from ..sources.files import read_table
-from .common import LOOKUP_ROWS, city_places_from, current_applications, loans_with_place
+from .common import city_places_from, current_applications, loans_with_place
 
 # ------------------------------------------------------------------ applications
 APPLY_MONTH_SUMMARY_SQL = """
@@ -69,7 +68,7 @@ def manager_pass_rate(applications: DataFrame, managers: DataFrame) -> DataFrame
            .agg(F.count("*").alias("n_applications"),
                 F.count(F.when(F.col("apply_status") == 1, 1)).alias("n_approved")))
     names = managers.select(F.col("id").alias("manager_id"), "manager_name")
-    return (per.join(bounded_broadcast(names, LOOKUP_ROWS), "manager_id", "left")
+    return (per.join(names, "manager_id", "left")
             .select("manager_id", "manager_name", "n_applications", "n_approved",
                     (F.col("n_approved") / F.col("n_applications")).cast("double").alias("approval_rate")))
 
@@ -176,7 +175,7 @@ def lent_by_calendar_quarter(spark: SparkSession, loans: DataFrame) -> DataFrame
         return spark.createDataFrame([], f"quarter_desc string, n_loans bigint, lent_amount {MONEY}")
     cal = calendar_from_dates(date_spine(spark, lo, hi, "day"), "day").select(
         F.to_date("date_desc").alias("day"), "quarter_desc")
-    return (per_day.join(bounded_broadcast(cal, 10_000_000), "day", "left")
+    return (per_day.join(cal, "day", "left")
             .groupBy("quarter_desc")
             .agg(F.sum("n").cast("bigint").alias("n_loans"), F.sum("amt").cast(MONEY).alias("lent_amount")))
 

@@ -37,6 +37,20 @@ def test_manifest_lines_are_used_as_written():
     assert split_manifest("a\nb\n") == ["a", "b"]
     assert split_manifest("a\nb") == ["a", "b"]
     assert split_manifest("a\n b \n\nc") == ["a", " b ", "", "c"]
+    assert split_manifest("a\r\nb\r\n") == ["a", "b"]
+
+
+def test_manifest_folder_is_read_whole(spark, tmp_path):
+    from ledgerstack.sources.manifest import read_manifest
+    for name, text in (("part-1", "c\r\n"), ("part-0", "a\nb\n")):
+        (tmp_path / name).write_text(text, newline="")
+    assert read_manifest(spark, str(tmp_path)) == ["a", "b", "c"]
+
+
+def test_view_counts_each_application_once(spark, folder):
+    from ledgerstack.plans.raw_layer import temp_view_query
+    ids = spark.read.parquet(f"{folder}/loan_apply.parquet").select("id").distinct().count()
+    assert sum(r.n_applications for r in temp_view_query(spark, folder).collect()) == ids
 
 
 def test_full_refresh_replaces_rows_and_schema(spark, source):
@@ -232,6 +246,8 @@ def test_ingest_from_a_database_source(spark, source):
     write_jdbc(source.read("loan_apply"), url, "loan_apply", props)
     src = JdbcSource(spark, url, props, split_column="id", num_partitions=3)
     assert src.exists("loan_apply") and not src.exists("no_such_table")
+    with pytest.raises(Exception, match="no_such_database"):
+        JdbcSource(spark, "jdbc:derby:memory:no_such_database").exists("loan_apply")
     db = new_database(spark, "t")
     out = ingest.ingest_table(spark, src, db, "loan_apply")
     assert out.exceptAll(source.read("loan_apply")).count() == 0 and out.count() == 8

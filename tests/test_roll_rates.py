@@ -5,7 +5,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from ledgerstack.plans.credit import month_end_balances, roll_rates
+from ledgerstack.plans.credit import month_end_balances, roll_rates, transitions_and_positions
 
 D = dt.date
 T = dt.datetime
@@ -67,6 +67,9 @@ def test_roll_rates_match_direct_computation(spark):
     got = Counter({(r["from_month"], r["from_state"], r["to_state"]): r["n_loans"]
                    for r in roll_rates(loans, items).collect()})
     assert got == want
+    # The forecast learns from the same moves; loans lent in the last month add none.
+    moves = transitions_and_positions(loans, items).where("to_state IS NOT NULL").collect()
+    assert Counter({(r["from_month"], r["from_state"], r["to_state"]): r["n_loans"] for r in moves}) == want
 
 
 def test_month_end_balances_match_direct_computation(spark):
