@@ -46,7 +46,8 @@ class PerfectHash:
 
     @staticmethod
     def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+        start = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        return (mix(keys + start) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
