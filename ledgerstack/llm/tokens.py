@@ -18,8 +18,11 @@ from tokenizers import Tokenizer
 
 #: Parts remembered by a worker; beyond that it forgets those used only once.
 MEMORY_PARTS = 600_000
-#: Stands between parts that are encoded together; parts that contain it are encoded alone.
+#: Stands between parts that are encoded together if ids don't show where spaces were; parts that contain it
+#: are encoded alone.
 _MARK = "\x01"
+#: A space at the front of a token, as byte-level vocabularies write it.
+_SPACE = "\u0120"
 _TOGETHER = 64
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
@@ -102,16 +105,28 @@ class TextEncoder:
         self._parts = PartMemory(self._encode_parts, memory)
         mark = self._encode([f" {_MARK}"])[0]
         self._mark, self._mark_length = mark[-1], len(mark)
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        opens = np.array([(name or "").startswith(_SPACE) for name in names])
+        self._opens = opens if opens[self._encode([" a"])[0][0]] else None
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.asarray(e.ids, dtype=np.uint32)
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_parts(self, parts: list[str]) -> list[np.ndarray]:
-        """Ids of parts that follow a space, many encoded in one call with marks between them."""
+        """Ids of parts that follow a space, many encoded in one call.
+
+        They are told apart by the ids that begin with a space or, if the vocabulary has none, by marks.
+        """
         out: list[np.ndarray] = []
         for i in range(0, len(parts), _TOGETHER):
             some = parts[i:i + _TOGETHER]
+            joined = " " + " ".join(some)
+            if self._opens is not None and all(some) and joined.count(" ") == len(some):
+                ids = self._encode([joined])[0]
+                begins = np.flatnonzero(self._opens[ids]).tolist()
+                out += [ids[b:e] for b, e in zip(begins, [*begins[1:], len(ids)], strict=True)]
+                continue
             if any(_MARK in part for part in some):
                 out += self._encode([f" {part}" for part in some])
                 continue
