@@ -1,7 +1,7 @@
 """Credit analytics over loans and their instalment schedules.
 
 Instalments are the largest table.  Every query here first reduces them per
-loan (or per loan and month end) with partial aggregation, so the join with
+loan with partial aggregation, so the join with
 loans carries at most a bounded number of rows per loan: never more than the
 number of month ends in the report window, a parameter, whatever the data.
 """
@@ -139,7 +139,7 @@ FROM loan_credit l LEFT JOIN i ON i.loan_id = l.id
 def schedule_check(loans: DataFrame, items: DataFrame) -> DataFrame:
     """Each loan's schedule against the loan: periods 1..term once each, principal equal to the amount."""
     per = (items.groupBy("loan_id")
-           .agg(F.count("*").alias("n"), F.count_distinct("period_no").alias("nd"),
+           .agg(F.count("*").alias("n"), F.size(F.collect_set("period_no")).alias("nd"),
                 F.min("period_no").alias("lo"), F.max("period_no").alias("hi"),
                 F.sum("due_principal").alias("sp"))
            .withColumnRenamed("loan_id", "id"))
@@ -179,25 +179,22 @@ def month_end_balances(loans: DataFrame, items: DataFrame, first: _dt.date = FIR
                        last: _dt.date = REPORT_DATE) -> DataFrame:
     """Outstanding principal and active loans at each month end from ``first`` to ``last``.
 
-    Repaid principal is summed per loan and month end of repayment (at most one
-    row per loan and month), then each loan expands to the month ends it was on
-    book and carries its running balance.
+    One grouping gathers the repayments of each loan, at most one per instalment; the loan then
+    expands to the month ends it was on book, each with what was left of it.
     """
     k = _n_month_ends(first, last)
     paid_idx = F.greatest(_month_index(F.to_date("repaid_time"), first), F.lit(0))
     repaid = (items.where(F.col("repaid_time").isNotNull() & (F.to_date("repaid_time") <= F.lit(last)))
-              .groupBy("loan_id", paid_idx.alias("idx")).agg(F.sum("repaid_principal").alias("amt"))
-              .groupBy("loan_id").agg(F.map_from_entries(F.collect_list(F.struct("idx", "amt"))).alias("paid")))
+              .groupBy("loan_id").agg(F.collect_list(F.struct(paid_idx.alias("idx"), F.col("repaid_principal")
+                                                              .alias("amt"))).alias("paid")))
     lend_idx = F.greatest(_month_index(F.to_date("lend_time"), first), F.lit(0))
     book = (loans.where(F.to_date("lend_time") <= F.lit(last))
             .select(F.col("id").alias("loan_id"), "loan_amount", lend_idx.alias("start"))
             .join(repaid, "loan_id", "left"))
-    # Balance at month end t = amount minus repayments dated in month ends <= t.
-    cum = F.expr(f"""transform(sequence(start, {k - 1}), t -> named_struct(
-        't', t,
-        'bal', loan_amount - coalesce(aggregate(map_entries(map_filter(coalesce(paid, map()), (i, a) -> i <= t)),
-                                       CAST(0 AS DECIMAL(22,2)), (acc, e) -> CAST(acc + e.value AS DECIMAL(22,2))), 0)))""")
-    rows = book.select(F.explode(cum).alias("p")).select("p.t", "p.bal")
+    left = F.expr(f"""transform(sequence(start, {k - 1}), t -> named_struct('t', t, 'bal', loan_amount - aggregate(
+        coalesce(paid, array()), CAST(0 AS DECIMAL(22,2)),
+        (sum, p) -> IF(p.idx <= t, CAST(sum + coalesce(p.amt, 0) AS DECIMAL(22,2)), sum))))""")
+    rows = book.select(F.explode(left).alias("p")).select("p.t", "p.bal")
     return (rows.groupBy("t").agg(F.sum("bal").cast(MONEY).alias("balance"),
                                   F.count(F.when(F.col("bal") > 0, 1)).alias("n_active"))
             .select(_month_end(F.col("t"), first).alias("month_end"), "balance", "n_active"))
@@ -300,109 +297,65 @@ def vintage_overdue_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ roll rates
-def _state_sql(idx: str, first: _dt.date) -> str:
-    t = f"last_day(add_months(DATE '{first.replace(day=1).isoformat()}', {idx}))"
-    dpd = f"coalesce(datediff({t}, element_at(coalesce(late, map()), {idx})), 0)"
-    return (f"CASE WHEN settle IS NOT NULL AND {idx} >= settle THEN 'settled' "
-            f"WHEN {dpd} <= 0 THEN 'current' WHEN {dpd} <= 30 THEN 'M1' WHEN {dpd} <= 60 THEN 'M2' "
-            f"WHEN {dpd} <= 90 THEN 'M3' ELSE 'M4+' END")
-
-
-def loan_month_end_states(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
-                          last: _dt.date = REPORT_DATE) -> tuple[DataFrame, int]:
-    """Per loan: the month-end index it was first on book, when it settled, and for each
-    month end with an unpaid past-due instalment the earliest such due date.
-
-    An instalment is paid by t when fully repaid with a repayment date <= t.  It
-    is late at every month end after its due date and before its payment date,
-    so each instalment adds at most one row per month end of the window.
+def loan_states(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
+                last: _dt.date = REPORT_DATE) -> DataFrame:
+    """``loan_id`` and ``states``: date ``t`` and ``state`` at every month end since the loan was lent.
+
+    An instalment is paid by t when fully repaid with a repayment date <= t; a loan is settled when all are,
+    also if it has none.  One grouping gathers each loan's last payment and those instalments that were still
+    unpaid at a month end after their due date, which are few.
     """
-    k = _n_month_ends(first, last)
     paid_on = F.when((repaid_amount() >= due_amount()) & F.col("repaid_time").isNotNull(),
                      F.to_date("repaid_time"))
-    it = items.select("loan_id", "due_date", paid_on.alias("paid_on"))
-    due_idx = _month_index(F.col("due_date"), first)
-    lo = F.greatest(F.when(F.col("due_date") < F.last_day("due_date"), due_idx).otherwise(due_idx + 1), F.lit(0))
-    hi = F.least(F.coalesce(_month_index(F.col("paid_on"), first) - 1, F.lit(k - 1)), F.lit(k - 1))
-    late = (it.where(lo <= hi)
-            .select("loan_id", "due_date", F.explode(F.sequence(lo, hi)).alias("idx"))
-            .groupBy("loan_id", "idx").agg(F.min("due_date").alias("due"))
-            .groupBy("loan_id").agg(F.map_from_entries(F.collect_list(F.struct("idx", "due"))).alias("late")))
-    settle = (it.groupBy("loan_id")
-              .agg(F.count(F.when(F.col("paid_on").isNull(), 1)).alias("open"), F.max("paid_on").alias("last_paid"))
-              .select("loan_id", F.when(F.col("open") == 0,
-                                        F.greatest(_month_index(F.col("last_paid"), first), F.lit(0)))
-                      .alias("settle")))
-    start = F.greatest(_month_index(F.to_date("lend_time"), first), F.lit(0))
-    base = (loans.where(F.to_date("lend_time") <= F.lit(last))
-            .select(F.col("id").alias("loan_id"), start.alias("start"))
-            .join(settle, "loan_id", "left").join(late, "loan_id", "left"))
-    return base, k
-
-
-def _has_items(items: DataFrame) -> DataFrame:
-    return items.select(F.col("loan_id")).distinct().withColumn("__has", F.lit(True))
+    next_end = F.last_day(F.date_add("due_date", 1))
+    was_late = (next_end <= F.lit(last)) & (F.col("paid_on").isNull() | (F.col("paid_on") > next_end))
+    schedules = (items.select("loan_id", "due_date", paid_on.alias("paid_on")).groupBy("loan_id")
+                 .agg(F.count(F.when(F.col("paid_on").isNull(), 1)).alias("n_open"),
+                      F.max("paid_on").alias("last_paid"),
+                      F.collect_list(F.when(was_late, F.struct("due_date", "paid_on"))).alias("late")))
+    month_ends = ", ".join(f"last_day(add_months(DATE '{first.replace(day=1)}', {i}))"
+                           for i in range(_n_month_ends(first, last)))
+    dpd = """datediff(t, array_min(transform(filter(late, p -> p.due_date < t AND (p.paid_on IS NULL OR p.paid_on > t)),
+                                            p -> p.due_date)))"""
+    states = F.expr(f"""transform(filter(array({month_ends}), t -> t >= lent_on), t -> named_struct('t', t, 'state',
+        CASE WHEN n_open IS NULL OR (n_open = 0 AND last_paid <= t) THEN 'settled'
+             ELSE aggregate(array({dpd}), 'current', (none, d) ->
+                 CASE WHEN d IS NULL THEN 'current' WHEN d <= 30 THEN 'M1' WHEN d <= 60 THEN 'M2'
+                      WHEN d <= 90 THEN 'M3' ELSE 'M4+' END) END))""")
+    return (loans.select(F.col("id").alias("loan_id"), F.to_date("lend_time").alias("lent_on"))
+            .where(F.col("lent_on") <= F.lit(last)).join(schedules, "loan_id", "left")
+            .select("loan_id", states.alias("states")))
+
+
+def transitions_and_positions(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
+                              last: _dt.date = REPORT_DATE) -> DataFrame:
+    """Loans per month end, state and state at the next month end.
+
+    Rows of the last month end have no ``to_state``: they count the loans in each state at that time.  A loan
+    lent in the last month has such a position but no transition.
+    """
+    moves = F.expr("""transform(states, (s, i) -> named_struct(
+        't', s.t, 'from_state', s.state, 'to_state', get(states, i + 1).state))""")
+    return (loan_states(loans, items, first, last).select(F.explode(moves).alias("m")).select("m.*")
+            .groupBy("t", "from_state", "to_state").agg(F.count("*").alias("n_loans"))
+            .select(month_key("t").alias("from_month"), "from_state", "to_state", "n_loans"))
 
 
 def roll_rates(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
                last: _dt.date = REPORT_DATE) -> DataFrame:
     """Loans moving between delinquency states from each month end to the next."""
-    base, k = _loan_states_base(loans, items, first, last)
-    pairs = F.expr(f"""transform(sequence(start, {k - 2}), i -> named_struct(
-        'i', i, 'f', {_state_sql('i', first)}, 'to', {_state_sql('i + 1', first)}))""")
-    moves = base.where(F.col("start") <= k - 2).select(F.explode(pairs).alias("p"))
-    return (moves.groupBy(F.col("p.i").alias("i"), F.col("p.f").alias("from_state"), F.col("p.to").alias("to_state"))
-            .agg(F.count("*").alias("n_loans"))
-            .select(month_key(_month_end(F.col("i"), first)).alias("from_month"),
-                    "from_state", "to_state", "n_loans"))
-
-
-def _loan_states_base(loans: DataFrame, items: DataFrame, first: _dt.date,
-                      last: _dt.date) -> tuple[DataFrame, int]:
-    """Loan states base where a loan without instalments counts as settled (nothing to pay)."""
-    base, k = loan_month_end_states(loans, items, first, last)
-    has = _has_items(items)
-    base = (base.join(has, "loan_id", "left")
-            .withColumn("settle", F.when(F.col("__has").isNull(), F.lit(0)).otherwise(F.col("settle")))
-            .drop("__has"))
-    return base, k
+    return transitions_and_positions(loans, items, first, last).where(F.col("to_state").isNotNull())
 
 
 def roll_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return roll_rates(read_table(spark, folder, "loan_credit"), read_table(spark, folder, "repay_plan_item"))
 
 
-def states_at(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
-              last: _dt.date = REPORT_DATE) -> DataFrame:
-    """Delinquency state of every loan on book at the last month end."""
-    base, k = _loan_states_base(loans, items, first, last)
-    return base.select("loan_id", F.expr(_state_sql(str(k - 1), first)).alias("state"))
-
-
 FORECAST_FIRST = "2024-03"
 FORECAST_LAST = "2024-08"
 FORECAST_MONTHS = 6
 
 
-def transitions_and_positions(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
-                              last: _dt.date = REPORT_DATE) -> DataFrame:
-    """One small aggregate holding both the monthly transitions and the last month-end positions.
-
-    A loan lent in the last month has a position but no transition.  Rows with ``to_state`` NULL count the loans in each state at the last month
-    end, so one pass over the loans feeds both the matrix and the start vector.
-    """
-    base, k = _loan_states_base(loans, items, first, last)
-    pairs = F.expr(f"""concat(
-        transform(filter(sequence(start, {k - 2}), i -> i >= start AND i <= {k - 2}), i -> named_struct(
-            'i', i, 'f', {_state_sql('i', first)}, 'to', {_state_sql('i + 1', first)})),
-        array(named_struct('i', {k - 1}, 'f', {_state_sql(str(k - 1), first)}, 'to', CAST(NULL AS STRING))))""")
-    return (base.where(F.col("start") <= k - 1).select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.i").alias("i"), F.col("p.f").alias("from_state"), F.col("p.to").alias("to_state"))
-            .agg(F.count("*").alias("n_loans"))
-            .select(month_key(_month_end(F.col("i"), first)).alias("from_month"),
-                    "from_state", "to_state", "n_loans"))
-
-
 def roll_forecast(spark: SparkSession, loans: DataFrame, items: DataFrame,
                   first_pair: str = FORECAST_FIRST, last_pair: str = FORECAST_LAST,
                   months: int = FORECAST_MONTHS) -> DataFrame:
@@ -455,40 +408,32 @@ def roll_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ effective rate
-IRR_STEPS = 60
-IRR_LOW, IRR_HIGH, IRR_START = -0.99, 10.0, 0.01
+#: Newton steps after which a rate counts as not found; usual schedules need about five.
+RATE_STEPS = 200
 
 
 def effective_rates(loans: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly internal rate of return of each loan's schedule and the annual rate (12 x monthly).
 
-    Solves ``loan_amount = sum(payment_k / (1 + i) ** period_k)`` with Newton
-    steps kept inside a bracket on ``[-0.99, 10]``: the present value falls as
-    ``i`` grows, so each step narrows the bracket and a Newton step leaving it
-    is replaced by bisection.  Converged loans skip the remaining steps.
-    Payments are summed per (loan, period) first, so each loan carries one
-    entry per period.  Everything runs as SQL higher-order functions.
+    Solves ``loan_amount = sum(payment_k / (1 + i) ** period_k)`` for ``y = ln(1 + i)``.  In ``y`` the present
+    value falls and is convex, so Newton steps from below the root rise to it without a bracket, whatever the
+    rate.  The start, where all payments come at their mean period, is never above the root.  The rate is NULL
+    where none exists, such as for a loan amount or payments of zero.
     """
-    flows = (items.groupBy("loan_id", "period_no").agg(F.sum(due_amount()).cast("double").alias("amt"))
-             .groupBy("loan_id").agg(F.collect_list(F.struct(F.col("period_no").alias("k"), "amt")).alias("cf")))
-    value_and_slope = """aggregate(cf, named_struct('f', -pv0, 'd', CAST(0 AS DOUBLE)),
-        (s, c) -> named_struct('f', s.f + c.amt * power(1 + b.x, -c.k),
-                               'd', s.d - c.k * c.amt * power(1 + b.x, -c.k - 1)))"""
-    step = f"""aggregate(array({value_and_slope}), b, (b0, r) -> aggregate(
-        array(named_struct('lo', CASE WHEN r.f > 0 THEN b.x ELSE b.lo END,
-                           'hi', CASE WHEN r.f > 0 THEN b.hi ELSE b.x END)), b0,
-        (b1, br) -> aggregate(
-            array(CASE WHEN r.f = 0 THEN b.x
-                       WHEN r.d < 0 AND b.x - r.f / r.d > br.lo AND b.x - r.f / r.d < br.hi
-                       THEN b.x - r.f / r.d ELSE (br.lo + br.hi) / 2 END), b1,
-            (b2, nx) -> named_struct('lo', br.lo, 'hi', br.hi, 'x', nx,
-                                     'done', r.f = 0 OR abs(nx - b.x) <= 1e-15 * (1 + abs(b.x))))))"""
-    solve = F.expr(f"""aggregate(sequence(1, {IRR_STEPS}),
-        named_struct('lo', CAST({IRR_LOW} AS DOUBLE), 'hi', CAST({IRR_HIGH} AS DOUBLE),
-                     'x', CAST({IRR_START} AS DOUBLE), 'done', false),
-        (b, n) -> CASE WHEN b.done THEN b ELSE {step} END,
-        b -> b.x)""")
-    return (loans.select(F.col("id").alias("loan_id"), F.col("loan_amount").cast("double").alias("pv0"))
+    flow = F.struct(F.col("period_no").alias("k"), due_amount().cast("double").alias("amt"))
+    flows = items.groupBy("loan_id").agg(
+        F.collect_list(F.when(due_amount().isNotNull(), flow)).alias("cf"),
+        F.sum(due_amount()).cast("double").alias("total"),
+        F.sum(due_amount() * F.col("period_no")).cast("double").alias("weighted"))
+    solve = F.expr(f"""aggregate(sequence(1, {RATE_STEPS}),
+        named_struct('y', ln(total / pv0) * total / nullif(weighted, 0), 'done', false),
+        (at, n) -> IF(at.done, at, aggregate(cf, named_struct('f', -pv0, 'd', 0D),
+            (s, c) -> named_struct('f', s.f + c.amt * exp(-c.k * at.y), 'd', s.d + c.k * c.amt * exp(-c.k * at.y)),
+            s -> named_struct('y', at.y + s.f / nullif(s.d, 0),
+                              'done', coalesce(abs(s.f / nullif(s.d, 0)) <= 1e-13 * (1 + abs(at.y)), true)))),
+        at -> IF(at.done, expm1(at.y), NULL))""")
+    return (loans.select(F.col("id").alias("loan_id"), F.nullif(F.col("loan_amount").cast("double"), F.lit(0.0))
+                         .alias("pv0"))
             .join(flows, "loan_id")
             .select("loan_id", solve.alias("monthly_irr"))
             .withColumn("apr", F.col("monthly_irr") * 12))

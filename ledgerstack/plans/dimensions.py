@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.credit import REPORT_DATE
@@ -42,11 +42,11 @@ def dim_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ users
-def age_on(birth: str, as_of: _dt.date) -> F.Column:
+def age_on(birth: str, as_of: _dt.date | Column) -> Column:
     """Whole years from the date column ``birth`` to ``as_of``."""
-    b = F.col(birth)
-    before_birthday = (F.month(b) > as_of.month) | ((F.month(b) == as_of.month) & (F.dayofmonth(b) > as_of.day))
-    return (F.lit(as_of.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+    b, t = F.col(birth), F.lit(as_of)
+    before_birthday = (F.month(b) > F.month(t)) | ((F.month(b) == F.month(t)) & (F.dayofmonth(b) > F.dayofmonth(t)))
+    return (F.year(t) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
 def user_dimension(users: DataFrame, places: DataFrame, as_of: _dt.date = REPORT_DATE) -> DataFrame:

@@ -26,23 +26,24 @@ from .dimensions import age_on
 TRAIN_BEFORE = _dt.date(2024, 1, 1)
 SCORE_FROM, SCORE_TO = _dt.date(2024, 1, 1), _dt.date(2024, 3, 31)
 
-CATEGORICAL = ["product_code", "channel", "education", "gender"]
+CATEGORICAL = ["product_code", "channel", "city", "education", "gender"]
 NUMERIC = ["apply_amount", "apply_term", "has_manager", "monthly_income", "age", "amount_to_income"]
 
 
-def loan_features(loans: DataFrame, applications: DataFrame, users: DataFrame,
-                  as_of: _dt.date = REPORT_DATE) -> DataFrame:
+def loan_features(loans: DataFrame, applications: DataFrame, users: DataFrame) -> DataFrame:
     """Application-time features per loan: application terms, channel, place and borrower fields."""
     apps = applications.select(F.col("id").alias("apply_id"), "apply_amount", "apply_term",
                                F.col("channel_id").cast("string").alias("channel"),
                                F.col("manager_id").isNotNull().cast("double").alias("has_manager"),
-                               F.col("city_code"))
+                               F.col("city_code").cast("string").alias("city"),
+                               F.to_date("apply_time").alias("applied_on"))
     people = users.select("user_id", F.col("monthly_income").cast("double").alias("monthly_income"),
-                          age_on("birth_date", as_of).cast("double").alias("age"),
+                          F.col("birth_date"),
                           F.upper(trim_ws("gender")).alias("gender"), F.col("education"))
     f = (loans.select(F.col("id").alias("loan_id"), "apply_id", "user_id", "product_code", "lend_time")
          .join(apps, "apply_id", "left").join(people, "user_id", "left"))
-    return (f.withColumn("apply_amount", F.col("apply_amount").cast("double"))
+    return (f.withColumn("age", age_on("birth_date", F.coalesce("applied_on", F.to_date("lend_time"))).cast("double"))
+            .withColumn("apply_amount", F.col("apply_amount").cast("double"))
             .withColumn("apply_term", F.col("apply_term").cast("double"))
             .withColumn("amount_to_income", F.col("apply_amount") / F.greatest(F.col("monthly_income"), F.lit(1.0)))
             .fillna("unknown", subset=CATEGORICAL))

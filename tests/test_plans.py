@@ -1,6 +1,8 @@
 """Physical plan checks: pushdown, map-side reduction and broadcast of size-checked lookups."""
 
-from ledgerstack.plans import changelog, dimensions, raw_layer, reports
+import pytest
+
+from ledgerstack.plans import changelog, credit, dimensions, raw_layer, reports
 from ledgerstack.plans.common import current_applications
 from ledgerstack.sources.files import read_table
 
@@ -44,3 +46,11 @@ def test_lending_days_reduce_before_the_shuffle(spark, folder):
     plan = _plan(dimensions.cal_quarter(spark, folder))
     assert plan.count("HashAggregate") >= 2 and "Python" not in plan
     assert "PushedFilters: [IsNotNull(lend_time)], ReadSchema: struct<lend_time:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("query", [credit.roll_rate_matrix, credit.month_end_balance, credit.loan_effective_apr,
+                                   credit.schedule_reconcile])
+def test_instalments_are_read_and_grouped_once(spark, folder, query):
+    lines = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert sum("Relation" in line and "due_principal" in line for line in lines) == 1
+    assert sum("Aggregate [loan_id" in line for line in lines) == 1
