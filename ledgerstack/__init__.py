@@ -1,4 +1,4 @@
-"""ledgerstack: a PySpark toolkit for a layered lending data warehouse.
+"""ledgerstack: a PySpark toolkit for a layered lending data platform.
 
 The package loads source tables into a raw (ODS) layer, builds dimension
 tables such as the calendar, keeps daily partitioned snapshots, derives report

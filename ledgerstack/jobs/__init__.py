@@ -1 +1 @@
-"""Warehouse jobs: raw-layer ingest, dimension snapshots and report export."""
+"""Batch jobs: raw-layer ingest, dimension snapshots and report export."""

@@ -133,7 +133,7 @@ def quarantine_applications(spark: SparkSession, applications: DataFrame, produc
     """Check applications, write valid rows to ``clean_table`` and the rest with reasons
     to ``quarantine_table``; returns ``(id, valid, reasons)`` read back from both tables.
 
-    The checked rows are written once to a staging table in the warehouse and
+    The checked rows are written once to a staging table in the catalog and
     both outputs are cut from it, so the checks run once and a lost executor
     only repeats its own tasks.
     """

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that matter for the warehouse jobs.  Shuffle partitions are a
+# Settings that matter for the batch jobs.  Shuffle partitions are a
 # starting point only: adaptive execution coalesces small partitions and splits
 # skewed ones at run time, so the same value serves small and large inputs.
 # Broadcast joins are chosen from measured sizes only: the static threshold
@@ -28,7 +28,7 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "ledgerstack",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a SparkSession with the warehouse defaults applied."""
+    """Create (or reuse) a SparkSession with these defaults applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -52,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_database(spark: SparkSession, prefix: str = "ls") -> str:
-    """Create a database with a fresh name in the session's warehouse and return its name."""
+    """Create a database with a fresh name in the session catalog and return its name."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
     return name

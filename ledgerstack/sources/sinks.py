@@ -1,7 +1,7 @@
 """Table writers: replace, append, Hive delimited text, and partition replacement.
 
 All writers go through the session catalog, so tables land in the cluster's
-warehouse (shared storage) and can be read back by name.
+table folder (shared storage) and can be read back by name.
 """
 
 from __future__ import annotations

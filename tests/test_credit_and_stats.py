@@ -105,3 +105,14 @@ def test_risk_score_has_held_out_signal(spark):
     assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
     assert auc >= 0.55
+
+
+def test_rates_beyond_any_usual_range(spark):
+    # Made-up loans of one payment: 5,000 % a month, almost nothing paid back, and no amount to solve for.
+    loans = spark.createDataFrame([(1, Decimal("10.00")), (2, Decimal("1000.00")), (3, Decimal("0.00"))],
+                                  "id long, loan_amount decimal(12,2)")
+    items = spark.createDataFrame([(1, 1, Decimal("510.00"), Decimal("0.00")), (2, 1, Decimal("1.00"), Decimal("0.00")),
+                                   (3, 1, Decimal("5.00"), Decimal("0.00"))],
+                                  "loan_id long, period_no int, due_principal decimal(12,2), due_interest decimal(12,2)")
+    got = {r.loan_id: r.monthly_irr for r in credit.effective_rates(loans, items).collect()}
+    assert abs(got[1] - 50) < 1e-9 and abs(got[2] + 0.999) < 1e-9 and got[3] is None

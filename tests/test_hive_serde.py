@@ -1,7 +1,7 @@
 """Hive SerDe text tables, checked in a separate process whose session has Hive support.
 
 The child process keeps its embedded metastore (a Derby database inside that
-process, no server) and warehouse in a temporary folder.
+process, no server) and tables in a temporary folder.
 """
 
 import json

@@ -310,3 +310,10 @@ def test_daily_snapshot_folding_equals_full_recomputation(spark, folder):
     cols = ["id", *attrs, "valid_from", "valid_to", "is_current"]
     a, b = history.select(*cols), full.select(*cols)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_empty_export_list_gives_an_empty_report(spark):
+    from ledgerstack.jobs.export import export_readback, export_tables
+
+    assert export_tables(spark, None, [], "jdbc:none").collect() == []
+    assert export_readback(spark, [], "jdbc:none").collect() == []

@@ -1,4 +1,4 @@
-"""Each warehouse query equals its reference SQL run by DuckDB over the same tables."""
+"""Each query equals its reference SQL run by DuckDB over the same tables."""
 
 import pytest
 
