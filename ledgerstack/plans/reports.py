@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.credit import (DPD_BUCKETS, MONEY, REPORT_DATE, days_past_due, dpd_bucket,
                                 due_amount, is_overdue, money_sum, repaid_amount, unpaid_amount,
                                 zero_money)
 from ..functions.dates import month_key, quarter_desc
-from ..operators.calendar import calendar_from_dates, date_spine
 from ..sources.files import read_table
 from .common import city_places_from, current_applications, loans_with_place
 
@@ -160,28 +159,58 @@ FROM loan_credit GROUP BY 1
 """
 
 
-def lent_by_calendar_quarter(spark: SparkSession, loans: DataFrame) -> DataFrame:
-    """Loans and amount lent per quarter, each lending day labelled by the calendar dimension.
-
-    Loans are first summed per day, so the calendar join sees one row per
-    lending day whatever the number of loans.  The calendar spans only the
-    lending period (bounds from a scan of ``lend_time`` alone) and is
-    broadcast after a size check.
-    """
-    lo, hi = loans.agg(F.min(F.to_date("lend_time")), F.max(F.to_date("lend_time"))).first()
-    per_day = (loans.groupBy(F.to_date("lend_time").alias("day"))
-               .agg(F.count("*").alias("n"), F.sum("loan_amount").alias("amt")))
-    if lo is None:
-        return spark.createDataFrame([], f"quarter_desc string, n_loans bigint, lent_amount {MONEY}")
-    cal = calendar_from_dates(date_spine(spark, lo, hi, "day"), "day").select(
-        F.to_date("date_desc").alias("day"), "quarter_desc")
-    return (per_day.join(cal, "day", "left")
-            .groupBy("quarter_desc")
-            .agg(F.sum("n").cast("bigint").alias("n_loans"), F.sum("amt").cast(MONEY).alias("lent_amount")))
+def lent_by_calendar_quarter(loans: DataFrame) -> DataFrame:
+    """Loans and amount lent per quarter, labelled as in the calendar dimension."""
+    return (loans.groupBy(quarter_desc("lend_time").alias("quarter_desc"))
+            .agg(F.count("*").alias("n_loans"), money_sum(F.col("loan_amount")).alias("lent_amount")))
 
 
 def lent_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return lent_by_calendar_quarter(spark, read_table(spark, folder, "loan_credit"))
+    return lent_by_calendar_quarter(read_table(spark, folder, "loan_credit"))
+
+
+# ------------------------------------------------------------------ channel costs
+CHANNEL_COST_SQL = """
+WITH l AS (SELECT channel_id, strftime(lend_time, '%Y-%m') AS lend_month, count(DISTINCT user_id) AS n_borrowers,
+                  count(*) AS n_loans, sum(loan_amount) AS lent FROM loan_credit GROUP BY 1, 2),
+f AS (SELECT l.*, c.name, n_borrowers * coalesce(c.channel_cus_fee, 0) AS customer_fee,
+             n_loans * coalesce(c.channel_perf_fee, 0) AS performance_fee
+      FROM l LEFT JOIN channel_info c ON c.id = l.channel_id)
+SELECT channel_id, lend_month, name AS channel_name, n_borrowers, n_loans, CAST(lent AS DECIMAL(22,2)) AS lent_amount,
+       CAST(customer_fee AS DECIMAL(22,2)) AS customer_fee, CAST(performance_fee AS DECIMAL(22,2)) AS performance_fee,
+       CAST(customer_fee + performance_fee AS DECIMAL(22,2)) AS total_fee,
+       (customer_fee + performance_fee)::DOUBLE / nullif(lent::DOUBLE, 0) AS cost_ratio
+FROM f
+"""
+
+
+def channel_costs(loans: DataFrame, channels: DataFrame) -> DataFrame:
+    """Fees owed to each channel per lending month, against the amount it lent.
+
+    A channel is paid its customer fee once per borrower and month and its performance fee for every loan,
+    both as ``channels`` has them now.  Missing fees count as 0; loans without a channel are a group.
+    """
+    lent = (loans.groupBy("channel_id", month_key("lend_time").alias("lend_month"))
+            .agg(F.count_distinct("user_id").alias("n_borrowers"), F.count("*").alias("n_loans"),
+                 money_sum(F.col("loan_amount")).alias("lent_amount")))
+    fees = channels.select(F.col("id").alias("channel_id"), F.col("name").alias("channel_name"),
+                           "channel_cus_fee", "channel_perf_fee")
+
+    def owed(fee: str, times: str) -> Column:
+        return (F.coalesce(fee, F.lit(0)) * F.col(times)).cast(MONEY).alias(fee)
+
+    return (lent.join(fees, "channel_id", "left")
+            .withColumns({"customer_fee": owed("channel_cus_fee", "n_borrowers"),
+                          "performance_fee": owed("channel_perf_fee", "n_loans")})
+            .withColumn("total_fee", (F.col("customer_fee") + F.col("performance_fee")).cast(MONEY))
+            .select("channel_id", "lend_month", "channel_name", "n_borrowers", "n_loans", "lent_amount",
+                    "customer_fee", "performance_fee", "total_fee",
+                    (F.col("total_fee").cast("double") / F.nullif(F.col("lent_amount").cast("double"), F.lit(0.0)))
+                    .alias("cost_ratio")))
+
+
+def channel_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_costs(read_table(spark, folder, "loan_credit"), read_table(spark, folder, "channel_info"))
 
 
 # ------------------------------------------------------------------ instalments

@@ -116,3 +116,15 @@ def test_rates_beyond_any_usual_range(spark):
                                   "loan_id long, period_no int, due_principal decimal(12,2), due_interest decimal(12,2)")
     got = {r.loan_id: r.monthly_irr for r in credit.effective_rates(loans, items).collect()}
     assert abs(got[1] - 50) < 1e-9 and abs(got[2] + 0.999) < 1e-9 and got[3] is None
+
+
+def test_channel_fees_per_borrower_and_loan(spark):
+    # Made-up loans: two of one borrower in a month, one without a channel.
+    t = dt.datetime(2024, 3, 5)
+    loans = spark.createDataFrame([(1, 7, t, Decimal("100.00")), (1, 7, t, Decimal("300.00")), (None, 8, t, Decimal("50.00"))],
+                                  "channel_id long, user_id long, lend_time timestamp_ntz, loan_amount decimal(12,2)")
+    channels = spark.createDataFrame([(1, "Web", Decimal("5.00"), Decimal("1.50"))],
+                                     "id long, name string, channel_cus_fee decimal(12,2), channel_perf_fee decimal(12,2)")
+    got = {r.channel_id: r for r in reports.channel_costs(loans, channels).collect()}
+    assert (got[1].customer_fee, got[1].performance_fee, got[1].total_fee, got[1].cost_ratio) == (5, 3, 8, 0.02)
+    assert (got[None].n_loans, got[None].total_fee, got[None].channel_name) == (1, 0, None)

@@ -65,6 +65,7 @@ CASES = [
     (changelog.change_log_latency, changelog.LOGGING_DELAY_SQL),
     (credit.manager_portfolio_quality, credit.MANAGER_PORTFOLIO_SQL),
     (credit.overdue_fine_summary, credit.FINES_BY_MONTH_SQL),
+    (reports.channel_cost_report, reports.CHANNEL_COST_SQL),
     (credit.product_performance, credit.PRODUCT_PERFORMANCE_SQL),
     (credit.early_settlement_summary, credit.EARLY_SETTLEMENT_SQL),
     (ingest.ingest_table_query, ingest.SOURCE_INSTALMENTS_SQL),
