@@ -6,15 +6,17 @@ first to arrive.  Two documents agree in a register with the chance of their pro
 whose next arrival comes after all registers are taken is done, which ends most of them after one draw.
 
 Documents that agree in a band of registers are candidates.  In each band, a document is compared with the
-bucket's leader and with its neighbour in the order of the next band, never with all others.  Candidates are
-linked if the shingle sets have a Jaccard similarity of at least ``LEAST_SIMILARITY``.
+bucket's leader and with its neighbour in the order of the next band.  Candidates are linked if the shingle
+sets have a Jaccard similarity of at least ``LEAST_SIMILARITY``.  That joins most buckets into one class.
+Members of the others, such as texts from one template, are compared wherever their rarest shingles allow
+that similarity, so that no link between them is missed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -84,15 +86,15 @@ def _profiles(docs: DataFrame) -> DataFrame:
         profile, "doc_id long, node long, shingles array<int>, bands array<long>")
 
 
-def _candidates(members: DataFrame, partitions: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes to compare among those with equal ``key``: leaders and neighbours.
+def _buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` that share their ``key``, with the number ``n`` of these and their ``leader``."""
+    leaders = members.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "key"))
+                                         .alias("leader")).filter("n > 1")
+    return members.join(leaders, "key")
 
-    ``members`` has ``key``, ``next_key`` and ``node``; there are at most two pairs per row.
-    """
-    leaders = (members.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "key"))
-                                          .alias("leader")).filter("n > 1").drop("n"))
-    shared = stored(members.join(leaders, "key"), "buckets")
 
+def _candidates(shared: DataFrame, partitions: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes to compare in each bucket: leaders and neighbours, at most two per row."""
     def neighbours(batches):
         last = None
         for batch in batches:
@@ -111,6 +113,60 @@ def _candidates(members: DataFrame, partitions: int) -> DataFrame:
     return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the members of buckets that hold several classes and uncompared pairs."""
+    crowded = shared.filter("n > 2").select("key", "node").join(classes, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = crowded.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
+        "least != most").select("key")
+    return crowded.join(mixed, "key", "left_semi").select("node", "component").distinct()
+
+
+def _possible_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different ``component`` that can be similar enough, by their rarest shingles.
+
+    With the shingles of every set in one order, rarest first, the first one that two similar sets share has
+    enough shingles after it in both.  In the smaller set it comes so early that a passage which many sets
+    have counts only for those that have little else.
+    """
+    shingle = sets.select("node", F.explode("shingles").alias("shingle"))
+    frequent = shingle.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    ordered = shingle.join(frequent, "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    # Shingles of one set only come first; they take places but lead to no pair.
+    own = F.col("size") - F.size("common")
+    reach = F.col("size") - F.ceil(least * F.col("size") - 1e-6) + 1
+    share = least / (1 + least)
+    left = F.col("size") - own - F.col("place")
+    postings = stored(
+        sets.select("node", "component", F.size("shingles").alias("size")).join(ordered, "node")
+        .filter(own < reach)
+        .select("*", F.posexplode(F.slice("common", F.lit(1), (reach - own).cast("int"))).alias("place", "entry"))
+        .select("node", "component", "size", F.col("entry.shingle").alias("shingle"), left.alias("left"),
+                (left >= 2 * share * F.col("size") - 1e-6).alias("early")), "postings")
+
+    def fit(left_a: str, least_a: str, left_b: str, least_b: str, most_b: str) -> Column:
+        return (F.col(least_a) <= F.col(most_b)) & (
+            F.least(left_a, left_b) >= share * (F.col(least_a) + F.col(least_b)) - 1e-6)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
+
+    # Classes meet first, by the bounds of their members, so that a large class is not paired with itself.
+    members = postings.drop("early")
+    early = postings.filter("early").drop("early")
+    bounds = [F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("most_left")]
+    one, two = (side(rows.groupBy("shingle", "component").agg(*bounds), name)
+                for rows, name in ((early, "a"), (members, "b")))
+    meetings = one.join(two, "shingle").filter((F.col("component_a") != F.col("component_b")) & fit(
+        "most_left_a", "least_a", "most_left_b", "least_b", "most_b"))
+    return (meetings.join(side(early, "a"), ["shingle", "component_a"])
+            .filter(fit("left_a", "size_a", "most_left_b", "least_b", "most_b"))
+            .join(side(members, "b"), ["shingle", "component_b"])
+            .filter(fit("left_a", "size_a", "left_b", "size_b", "size_b"))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
     """The pairs whose shingle sets are similar enough."""
     def check(batches):
@@ -145,19 +201,26 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     profiles = stored(documents.groupBy("node").agg(F.first("shingles").alias("shingles"),
                                                     F.first("bands").alias("bands")), "distinct-profiles")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links, classes = None, None
+    links, classes, shared = None, None, None
     for begin, end in ROUNDS:
         bands = F.explode(F.transform(F.sequence(F.lit(begin), F.lit(end - 1)), lambda i: F.struct(
             F.col("bands")[i].alias("key"), F.col("bands")[(i + 1) % BANDS].alias("next_key"))))
         members = profiles.filter(F.size("shingles") > 0).select("node", bands.alias("band")).select("node", "band.*")
-        pairs = _candidates(members, partitions)
+        buckets = stored(_buckets(members), "buckets")
+        shared = buckets if shared is None else shared.union(buckets)
+        pairs = _candidates(buckets, partitions)
         if classes is not None:
             of = classes.select("node", "component")
             pairs = (pairs.join(of.toDF("a", "class_a"), "a", "left").join(of.toDF("b", "class_b"), "b", "left")
                      .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
         found = stored(_verified(pairs, profiles, least), "links")
         links = found if links is None else links.union(found)
-        classes = stored(connected_components(links), "classes")
+        if end < BANDS:
+            classes = stored(connected_components(links), "classes")
+    unsettled = stored(_unsettled(shared, classes), "unsettled")
+    sets = profiles.select("node", "shingles").join(unsettled, "node")
+    found = stored(_verified(_possible_pairs(sets, least), profiles, least), "links")
+    classes = stored(connected_components(links.union(found)), "classes")
     named = documents.select("doc_id", "node").join(classes, "node", "left").select(
         "doc_id", F.coalesce("component", "node").alias("component"))
     least_ids = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))

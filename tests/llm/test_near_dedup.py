@@ -50,6 +50,17 @@ def test_classes(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_pairs_within_a_large_template_family(spark):
+    rng = random.Random(2)
+    new = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    template, docs = new(100), []
+    for i in range(0, 3000, 2):  # the template makes all 0.75 similar, four more words make pairs 0.81 similar
+        both = template + new(4)
+        docs += [(i, " ".join(both + new(12))), (i + 1, " ".join(both + new(12)))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {i: i - i % 2 for i in range(3000)}
+
+
 def test_registers_agree_by_probability_jaccard():
     rng = np.random.default_rng(3)
     names = rng.integers(1, 1 << 62, 60).astype(np.uint64)
