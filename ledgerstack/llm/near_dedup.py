@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is its set of 5-word shingles, each weighted by how often it occurs.  Every shingle arrives at
-random registers after exponentially distributed times, sooner if it weighs more; a register keeps the
-first to arrive.  Two documents agree in a register with the chance of their probability Jaccard.  A shingle
-whose next arrival comes after all registers are taken is done, which ends most of them after one draw.
+A document is its set of 5-word shingles.  Every shingle arrives at random registers after exponentially
+distributed times; a register keeps the first to arrive.  Two documents agree in a register with the chance of
+their probability Jaccard.  All shingles weigh the same, however often they occur, which makes that the Jaccard
+similarity by which documents are linked.  A shingle whose next arrival comes after all registers are taken is
+done, which ends most of them after one draw.
 
 Documents that agree in a band of registers are candidates.  In each band, a document is compared with the
 bucket's leader and with its neighbour in the order of the next band.  Candidates are linked if the shingle
@@ -64,13 +65,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 rows, hashes = rows[order], hashes[order]
                 new = np.ones(len(rows), dtype=bool)
                 new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-                at = np.flatnonzero(new)
-                weights = 1 + np.log(np.diff(np.append(at, len(rows))))
-                rows, hashes = rows[at], hashes[at]
+                rows, hashes = rows[new], hashes[new]
                 ends = np.searchsorted(rows, np.arange(n + 1))
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ _STEP))])
                 node = mix(total[ends[1:]] - total[ends[:-1]] + np.diff(ends).astype(np.uint64))
-                kept = signatures(rows, hashes, weights, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+                kept = signatures(rows, hashes, np.ones(len(rows)), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
                 bands = np.zeros((n, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(ROWS):
                     bands = mix(bands * _STEP + kept[:, :, i])

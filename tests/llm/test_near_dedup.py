@@ -61,6 +61,17 @@ def test_pairs_within_a_large_template_family(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {i: i - i % 2 for i in range(3000)}
 
 
+def test_copies_with_a_repeated_block(spark):
+    rng = random.Random(6)
+    new = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    docs = []
+    for i in range(0, 600, 2):  # as sets of shingles, both are 0.8 similar
+        text = new(144)
+        docs += [(i, " ".join(text)), (i + 1, " ".join(text + new(30) * 20))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_registers_agree_by_probability_jaccard():
     rng = np.random.default_rng(3)
     names = rng.integers(1, 1 << 62, 60).astype(np.uint64)
