@@ -54,11 +54,11 @@ def _is_toxic(doc_ids: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return (toxic[at] == ids) & doc_ids.is_valid().to_numpy(zero_copy_only=False)
 
 
-def _word_counts(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
-    """Per word the number of toxic examples, and of all texts, that have it."""
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Per word the number of texts marked ``toxic``, and of all texts, that have it."""
     def count(batches):
         for batch in batches:
-            marked = _is_toxic(batch.column("doc_id"), toxic)
+            marked = batch.column("toxic").to_numpy(zero_copy_only=False)
             words, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for piece in pieces(batch.column("text")):
                 rows, hashes = _text_words(batch.column("text")[piece])
@@ -70,16 +70,18 @@ def _word_counts(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
                 [pa.array(values), pa.array(in_toxic.astype(np.int64)),
                  pa.array(np.bincount(inverse, minlength=len(values)))], ["word", "n_toxic", "n_all"])
 
-    return (docs.select("doc_id", "text").mapInArrow(count, "word long, n_toxic long, n_all long")
+    return (docs.select("text", "toxic").mapInArrow(count, "word long, n_toxic long, n_all long")
             .groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all")))
 
 
-def _telling_words(docs: DataFrame, toxic_ids: np.ndarray, n_all: int) -> np.ndarray:
-    """Sorted hashes of the words that mark toxic texts."""
-    n_toxic = len(toxic_ids)
+def _telling_words(docs: DataFrame, toxic_ids: DataFrame, n_all: int) -> np.ndarray:
+    """Sorted hashes of the words that mark toxic texts, by all labelled ones."""
+    n_toxic = toxic_ids.count()
+    marked = docs.select("doc_id", "text").join(toxic_ids.withColumn("toxic", F.lit(True)), "doc_id", "left").select(
+        "text", F.coalesce("toxic", F.lit(False)).alias("toxic"))
     toxic, usual = F.col("n_toxic") / n_toxic, (F.col("n_all") + 0.5) / (n_all + 1)
     errors = (toxic - usual) / F.sqrt(usual * (1 - F.least(usual, F.lit(0.999))) / n_toxic)
-    best = (_word_counts(docs, toxic_ids).filter((F.col("n_toxic") >= LEAST_TEXTS) & (toxic >= LEAST_RATIO * usual)
+    best = (_word_counts(marked).filter((F.col("n_toxic") >= LEAST_TEXTS) & (toxic >= LEAST_RATIO * usual)
                                           & (errors >= LEAST_ERRORS))
             .select("word", errors.alias("errors")).orderBy(F.desc("errors"), "word").limit(MOST_WORDS))
     return np.sort(np.array([r.word for r in best.collect()], dtype=np.int64))
@@ -157,7 +159,8 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tup
     """Word hashes and weights learnt from documents with ``toxic`` = 1 in ``labels``, and all documents.
 
     ``prior`` is the share of toxic texts among all, by default their share of the labelled ones.  At most
-    ``MOST_EXAMPLES`` toxic documents are taken as examples, those with the smallest hash of their id.
+    ``MOST_EXAMPLES`` toxic documents enter the fit, those with the smallest hash of their id; the words are
+    chosen by all of them.
     Without any, or without documents, nothing is learnt and every text gets the prior as its score, 0.01
     if that is unknown.  Labels without id or mark are ignored; of contradicting ones, toxic counts.
     """
@@ -165,12 +168,13 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> tup
              .groupBy("doc_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("mark")))
     labelled = marks.agg(F.avg("mark")).first()[0] or 0.0
     prior = min(max(prior or labelled, 0.01), 0.99)
-    ids = marks.filter("mark = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).toArrow()
+    toxic_ids = marks.filter("mark = 1").select("doc_id")
+    ids = toxic_ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).toArrow()
     toxic, n_all = np.sort(ids["doc_id"].to_numpy()), docs.count()
     nothing = np.zeros(0, np.int64), np.array([np.log(prior / (1 - prior))])
     if not len(toxic) or not n_all:
         return nothing
-    words = _telling_words(docs, toxic, n_all)
+    words = _telling_words(docs, toxic_ids, n_all)
     features = stored(_features(docs, toxic, words), "word-features")
     examples = _some(features.filter("toxic"))
     return (words, fit_weights(examples, _some(features), len(words), prior)) if examples else nothing

@@ -2,6 +2,7 @@
 
 import random
 
+from ledgerstack.llm import toxicity
 from ledgerstack.llm.toxicity import learn, score
 
 
@@ -26,6 +27,17 @@ def test_unseen_texts_are_ranked_right(spark):
     assert max(found[i] for i in (5000, 5001, 5002, None)) < 0.3
 
 
+def test_words_are_chosen_by_all_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_EXAMPLES", 20)
+    rng = random.Random(7)
+    # Made up for the test: each of 20 invented marks stands in 20 of the 400 toxic texts.
+    rows = [(i, " ".join([rng.choice("abcdefgh") for _ in range(9)] + [f"mark{i % 20}"] * (i < 400)))
+            for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, toxic int")
+    assert len(learn(docs, labels, prior=0.2)[0]) == 20
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
