@@ -8,16 +8,11 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["dict_provinces", "dict_citys", "dict_product", "channel_info", "com_manager_info",
-          "user_det", "loan_apply", "loan_credit", "repay_plan_item", "repay_plan_item_his"]
-
-
 def duck(folder: str):
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerstack.jobs import ingest
-from ledgerstack.plans import changelog, credit, dimensions, quality, raw_layer, reports
+from ledgerstack.plans import borrowers, changelog, credit, decisions, dimensions, quality, raw_layer, reports
 from tests.conftest import data_folder
 from tests.oracle import assert_same
 
@@ -70,6 +70,11 @@ CASES = [
     (credit.early_settlement_summary, credit.EARLY_SETTLEMENT_SQL),
     (ingest.ingest_table_query, ingest.SOURCE_INSTALMENTS_SQL),
     (ingest.loan_apply_merge, ingest.MERGED_APPLICATIONS_SQL),
+    (decisions.decision_features, decisions.DECISION_FEATURES_SQL),
+    (borrowers.linked_borrowers, borrowers.LINKED_BORROWERS_SQL),
+    (borrowers.credit_line_reconcile, borrowers.CREDIT_LINES_SQL),
+    (borrowers.identity_scan_check, borrowers.IDENTITY_SCANS_SQL),
+    (borrowers.employer_exposure, borrowers.EMPLOYER_EXPOSURE_SQL),
 ]
 
 
