@@ -297,34 +297,46 @@ def vintage_overdue_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ roll rates
-def loan_states(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
-                last: _dt.date = REPORT_DATE) -> DataFrame:
-    """``loan_id`` and ``states``: date ``t`` and ``state`` at every month end since the loan was lent.
+def schedule_history(items: DataFrame, last: _dt.date = REPORT_DATE) -> DataFrame:
+    """Per ``loan_id`` what its states up to ``last`` depend on, and ``outstanding`` principal.
 
-    An instalment is paid by t when fully repaid with a repayment date <= t; a loan is settled when all are,
-    also if it has none.  One grouping gathers each loan's last payment and those instalments that were still
-    unpaid at a month end after their due date, which are few.
+    One grouping gathers each loan's last payment and those instalments that were still unpaid at a month end
+    after their due date, which are few.
     """
     paid_on = F.when((repaid_amount() >= due_amount()) & F.col("repaid_time").isNotNull(),
                      F.to_date("repaid_time"))
     next_end = F.last_day(F.date_add("due_date", 1))
     was_late = (next_end <= F.lit(last)) & (F.col("paid_on").isNull() | (F.col("paid_on") > next_end))
-    schedules = (items.select("loan_id", "due_date", paid_on.alias("paid_on")).groupBy("loan_id")
-                 .agg(F.count(F.when(F.col("paid_on").isNull(), 1)).alias("n_open"),
-                      F.max("paid_on").alias("last_paid"),
-                      F.collect_list(F.when(was_late, F.struct("due_date", "paid_on"))).alias("late")))
+    return (items.withColumn("paid_on", paid_on).groupBy("loan_id")
+            .agg(F.count(F.when(F.col("paid_on").isNull(), 1)).alias("n_open"),
+                 F.max("paid_on").alias("last_paid"),
+                 F.collect_list(F.when(was_late, F.struct("due_date", "paid_on"))).alias("late"),
+                 F.sum(F.col("due_principal") - F.col("repaid_principal")).alias("outstanding")))
+
+
+def month_end_states(first: _dt.date, last: _dt.date) -> Column:
+    """Date ``t`` and ``state`` of a loan at every month end since ``lent_on``, from its schedule history."""
     month_ends = ", ".join(f"last_day(add_months(DATE '{first.replace(day=1)}', {i}))"
                            for i in range(_n_month_ends(first, last)))
     dpd = """datediff(t, array_min(transform(filter(late, p -> p.due_date < t AND (p.paid_on IS NULL OR p.paid_on > t)),
                                             p -> p.due_date)))"""
-    states = F.expr(f"""transform(filter(array({month_ends}), t -> t >= lent_on), t -> named_struct('t', t, 'state',
+    return F.expr(f"""transform(filter(array({month_ends}), t -> t >= lent_on), t -> named_struct('t', t, 'state',
         CASE WHEN n_open IS NULL OR (n_open = 0 AND last_paid <= t) THEN 'settled'
              ELSE aggregate(array({dpd}), 'current', (none, d) ->
                  CASE WHEN d IS NULL THEN 'current' WHEN d <= 30 THEN 'M1' WHEN d <= 60 THEN 'M2'
                       WHEN d <= 90 THEN 'M3' ELSE 'M4+' END) END))""")
+
+
+def loan_states(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,
+                last: _dt.date = REPORT_DATE) -> DataFrame:
+    """``loan_id`` and ``states``: date ``t`` and ``state`` at every month end since the loan was lent.
+
+    An instalment is paid by t when fully repaid with a repayment date <= t; a loan is settled when all are,
+    also if it has none.
+    """
     return (loans.select(F.col("id").alias("loan_id"), F.to_date("lend_time").alias("lent_on"))
-            .where(F.col("lent_on") <= F.lit(last)).join(schedules, "loan_id", "left")
-            .select("loan_id", states.alias("states")))
+            .where(F.col("lent_on") <= F.lit(last)).join(schedule_history(items, last), "loan_id", "left")
+            .select("loan_id", month_end_states(first, last).alias("states")))
 
 
 def transitions_and_positions(loans: DataFrame, items: DataFrame, first: _dt.date = FIRST_MONTH_END,

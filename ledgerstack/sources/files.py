@@ -9,9 +9,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read source table ``name`` from ``folder`` with its own schema."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder, name: str) -> DataFrame:
+    """Read source table ``name`` from ``folder`` with its own schema.
+
+    In place of a folder, every query also takes a source: an object with ``read(name)``, such as
+    :class:`ledgerstack.sources.catalog.CatalogSource`.
+    """
+    return spark.read.parquet(table_path(folder, name)) if isinstance(folder, str) else folder.read(name)
 
 
 class FolderSource:

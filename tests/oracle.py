@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 
+
 def duck(folder: str):
     con = duckdb.connect()
     for file in os.listdir(folder):
@@ -22,7 +23,7 @@ def _norm(v, places=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        return round(v, places - max(0, int(math.log10(abs(v) or 1))))
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v.quantize(
             decimal.Decimal("0.01")) else v

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerstack.jobs import ingest
-from ledgerstack.plans import borrowers, changelog, credit, decisions, dimensions, quality, raw_layer, reports
+from ledgerstack.plans import borrowers, changelog, credit, decisions, dimensions, provision, quality, raw_layer, references, reports
 from tests.conftest import data_folder
 from tests.oracle import assert_same
 
@@ -75,6 +75,8 @@ CASES = [
     (borrowers.credit_line_reconcile, borrowers.CREDIT_LINES_SQL),
     (borrowers.identity_scan_check, borrowers.IDENTITY_SCANS_SQL),
     (borrowers.employer_exposure, borrowers.EMPLOYER_EXPOSURE_SQL),
+    (provision.loss_provision, provision.LOSS_PROVISION_SQL),
+    (references.reference_audit, references.REFERENCE_AUDIT_SQL),
 ]
 
 
