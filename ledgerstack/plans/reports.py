@@ -1,9 +1,8 @@
 """Report (ADS) tables and other lending summaries.
 
 Every report pre-aggregates the large fact tables on the map side before any
-shuffle (``groupBy`` partial aggregation), and joins lookups through a
-size-checked broadcast, so a hot product, channel or month never funnels the
-raw rows into one task.
+shuffle (``groupBy`` partial aggregation), so a hot product, channel or month
+never funnels the raw rows into one task.
 """
 
 from __future__ import annotations
@@ -288,7 +287,8 @@ def _overdue(items: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def _all_buckets(spark: SparkSession, per_bucket: DataFrame, defaults: dict) -> DataFrame:
     labels = spark.range(1).select(F.explode(F.array(*[F.lit(b) for b in DPD_BUCKETS])).alias("bucket"))
-    out = F.broadcast(labels).join(per_bucket, "bucket", "left")
+    # One row per bucket at most.
+    out = labels.join(F.broadcast(per_bucket), "bucket", "left")
     return out.select("bucket", *[F.coalesce(F.col(c), v).alias(c) for c, v in defaults.items()])
 
 

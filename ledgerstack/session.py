@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 # Settings that matter for the batch jobs.  Shuffle partitions are a
 # starting point only: adaptive execution coalesces small partitions and splits
 # skewed ones at run time, so the same value serves small and large inputs.
-# Broadcast joins are chosen from measured sizes only: the static threshold
-# (an estimate from file sizes) is off, and adaptive execution broadcasts a
-# side once its shuffle output is known to be below the adaptive threshold.
+# A lookup table whose files are below 10 MB is broadcast at once, so the large
+# side isn't shuffled; any other side is broadcast once adaptive execution has
+# measured it to be below its own threshold.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -20,7 +20,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "tables")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -20,7 +20,7 @@ CHILD = textwrap.dedent("""
     scratch = {scratch!r}
     spark = (SparkSession.builder.master("local[2]").appName("hive-text")
              .config("spark.ui.enabled", "false")
-             .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+             .config("spark.sql.warehouse.dir", os.path.join(scratch, "tables"))
              .config("spark.hadoop.javax.jdo.option.ConnectionURL",
                      "jdbc:derby:;databaseName=" + os.path.join(scratch, "metastore_db") + ";create=true")
              .enableHiveSupport().getOrCreate())

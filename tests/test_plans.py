@@ -4,6 +4,7 @@ import pytest
 
 from ledgerstack.plans import changelog, credit, dimensions, raw_layer, reports
 from ledgerstack.plans.common import current_applications
+from ledgerstack.session import DEFAULT_CONF
 from ledgerstack.sources.files import read_table
 
 
@@ -26,6 +27,20 @@ def test_lookup_joins_are_broadcast(spark, folder):
     assert "BroadcastHashJoin" in plan
 
 
+def test_small_lookups_leave_the_large_table_in_place(spark, folder):
+    kept = {key: spark.conf.get(key, None) for key in DEFAULT_CONF if "roadcastJoin" in key}
+    for key in kept:
+        spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        plan = _plan(dimensions.dim_user(spark, folder))
+    finally:
+        for key, value in kept.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    # The only shuffles are those that make the lookups' codes unique.
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert "hashpartitioning" not in "".join(line for line in plan.split("\n") if "user_id" in line)
+
+
 def test_column_pruning_reaches_the_scan(spark, folder):
     plan = _plan(changelog.repay_log_upsert(spark, folder))
     assert "ReadSchema: struct<his_id:bigint,item_id:bigint,loan_id:bigint,period_no:int,op_type:string" in plan
