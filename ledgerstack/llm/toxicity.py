@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..sources.files import read_table
 from .storage import stored
-from .words import ALPHANUMERIC, pieces, split_words
+from .words import ALPHANUMERIC, mix, pieces, split_words
 
 #: Words that the classifier weighs at most, those that tell toxic texts best.
 MOST_WORDS = 4096
@@ -27,6 +27,8 @@ MOST_WORDS = 4096
 LEAST_RATIO, LEAST_ERRORS, LEAST_TEXTS = 2.0, 6.0, 3
 #: Texts of each kind that the fit uses at most: those with the smallest hash of their id.
 MOST_EXAMPLES = 50_000
+#: Size of the filter that finds labelled texts; more labels than a tenth of it only make it let more texts through.
+FILTER_BITS = 1 << 25
 PASSES, STEP, PENALTY = 1500, 0.05, 1e-5
 TOXIC_FROM = 0.3
 
@@ -54,35 +56,60 @@ def _is_toxic(doc_ids: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return (toxic[at] == ids) & doc_ids.is_valid().to_numpy(zero_copy_only=False)
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """Per word the number of texts marked ``toxic``, and of all texts, that have it."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per word the number ``n`` of texts that have it, added up for each batch of ``texts``."""
     def count(batches):
         for batch in batches:
-            marked = batch.column("toxic").to_numpy(zero_copy_only=False)
-            words, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            words = [np.zeros(0, np.int64)]
             for piece in pieces(batch.column("text")):
-                rows, hashes = _text_words(batch.column("text")[piece])
-                words.append(hashes)
-                marks.append(marked[piece][rows])
-            values, inverse = np.unique(np.concatenate(words), return_inverse=True)
-            in_toxic = np.bincount(inverse, weights=np.concatenate(marks), minlength=len(values))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values), pa.array(in_toxic.astype(np.int64)),
-                 pa.array(np.bincount(inverse, minlength=len(values)))], ["word", "n_toxic", "n_all"])
+                words.append(_text_words(batch.column("text")[piece])[1])
+            values, n = np.unique(np.concatenate(words), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word long, n long")
+
+
+def _places(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cells and bits of ids in a Bloom filter of ``size`` bits, two per id."""
+    place = mix(ids)
+    place = np.stack([place, place >> np.uint64(32)]) % np.uint64(size)
+    return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame, size: int = FILTER_BITS) -> DataFrame:
+    """``text`` of the rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A Bloom filter of ``size`` bits first drops most of the others where they are read, so few texts are shuffled.
+    """
+    def cells(batches):
+        for batch in batches:
+            cell, bit = _places(batch.column("doc_id").to_numpy(), size)
+            yield pa.RecordBatch.from_arrays([pa.array(cell.reshape(-1)), pa.array(bit.reshape(-1).view(np.int64))],
+                                             ["cell", "bit"])
+
+    found = ids.mapInArrow(cells, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(size >> 6, np.uint64)
+    bits[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def likely(batches):
+        for batch in batches:
+            cell, bit = _places(batch.column("doc_id").to_numpy(), size)
+            yield batch.filter(pa.array(((bits[cell] & bit) != 0).all(axis=0)))
 
-    return (docs.select("text", "toxic").mapInArrow(count, "word long, n_toxic long, n_all long")
-            .groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all")))
+    known = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    return known.mapInArrow(likely, "doc_id long, text string").join(ids, "doc_id", "left_semi").select("text")
 
 
 def _telling_words(docs: DataFrame, toxic_ids: DataFrame, n_all: int) -> np.ndarray:
     """Sorted hashes of the words that mark toxic texts, by all labelled ones."""
-    n_toxic = toxic_ids.count()
-    marked = docs.select("doc_id", "text").join(toxic_ids.withColumn("toxic", F.lit(True)), "doc_id", "left").select(
-        "text", F.coalesce("toxic", F.lit(False)).alias("toxic"))
+    n_toxic = max(1, docs.select("doc_id").join(toxic_ids, "doc_id", "left_semi").count())
+    none = F.lit(0).cast("long")
+    counts = (_word_counts(docs).select("word", F.col("n").alias("n_all"), none.alias("n_toxic"))
+              .union(_word_counts(_texts_of(docs, toxic_ids)).select("word", none, "n"))
+              .groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic")))
     toxic, usual = F.col("n_toxic") / n_toxic, (F.col("n_all") + 0.5) / (n_all + 1)
     errors = (toxic - usual) / F.sqrt(usual * (1 - F.least(usual, F.lit(0.999))) / n_toxic)
-    best = (_word_counts(marked).filter((F.col("n_toxic") >= LEAST_TEXTS) & (toxic >= LEAST_RATIO * usual)
-                                          & (errors >= LEAST_ERRORS))
+    best = (counts.filter((F.col("n_toxic") >= LEAST_TEXTS) & (toxic >= LEAST_RATIO * usual) & (errors >= LEAST_ERRORS))
             .select("word", errors.alias("errors")).orderBy(F.desc("errors"), "word").limit(MOST_WORDS))
     return np.sort(np.array([r.word for r in best.collect()], dtype=np.int64))
 
@@ -191,7 +218,11 @@ def _scores(texts: pa.Array, words: np.ndarray, weights: np.ndarray) -> np.ndarr
 
 
 def score(docs: DataFrame, words: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score`` of every whole text; a text without weighed words has the constant's score."""
+    """``doc_id`` and ``score`` of every whole text; a text without weighed words has the constant's score.
+
+    NULL and empty texts have no words.  Repeated rows each get the same score, rows without ``doc_id`` too, other
+    columns are ignored, and an empty table gives no rows.  A text takes about 30 times its size in memory.
+    """
     def scores(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
@@ -201,7 +232,10 @@ def score(docs: DataFrame, words: np.ndarray, weights: np.ndarray) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, all columns kept."""
+    """The rows of ``docs`` that score below ``threshold``, all columns kept, whatever they are called.
+
+    Rows are judged by their text alone, so repeated rows stay or go together, and so do rows without ``doc_id``.
+    """
     words, weights = learn(docs, labels)
 
     def keep(batches):

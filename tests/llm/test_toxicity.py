@@ -38,6 +38,16 @@ def test_words_are_chosen_by_all_labelled_texts(spark, monkeypatch):
     assert len(learn(docs, labels, prior=0.2)[0]) == 20
 
 
+def test_only_labelled_documents_count(spark):
+    docs = spark.createDataFrame([(i, "mark a" if i < 10 else "a b") for i in range(500)] + [(None, "mark")],
+                                 "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(10), *range(1000, 9000)]], "doc_id long")
+    for size in (64, 1 << 20):  # the smaller filter lets all texts through
+        assert [r.text for r in toxicity._texts_of(docs, ids, size).collect()] == ["mark a"] * 10
+    # The 8000 labels without a document don't make the mark look rare.
+    assert len(toxicity._telling_words(docs, ids, 501)) == 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
