@@ -1,16 +1,19 @@
 """Classes of near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is its set of 5-word shingles.  Every shingle arrives at random registers after exponentially
-distributed times; a register keeps the first to arrive.  Two documents agree in a register with the chance of
-their probability Jaccard.  All shingles weigh the same, however often they occur, which makes that the Jaccard
-similarity by which documents are linked.  A shingle whose next arrival comes after all registers are taken is
-done, which ends most of them after one draw.
+A document is its 5-word shingles, each weighed by how often it occurs.  Every shingle arrives at random
+registers after exponentially distributed times, the sooner the more it weighs; a register keeps the first to
+arrive.  Two documents agree in a register with the chance of their probability Jaccard, by which they are
+linked.  A shingle whose next arrival comes after all registers are taken is done, which ends most of them after
+one draw.
 
 Documents that agree in a band of registers are candidates.  In each band, a document is compared with the
-bucket's leader and with its neighbour in the order of the next band.  Candidates are linked if the shingle
-sets have a Jaccard similarity of at least ``LEAST_SIMILARITY``.  That joins most buckets into one class.
-Members of the others, such as texts from one template, are compared wherever their rarest shingles allow
-that similarity, so that no link between them is missed.
+bucket's leader and with its neighbour in the order of the next band.  Candidates are linked if their exact
+probability Jaccard is at least ``LEAST_SIMILARITY``.  That joins most buckets into one class.
+
+The members of other buckets come from one template or text that was changed in many ways.  There, what two of them
+have in common beyond the rest shows in their rarest shingles.  Among those that share such a shingle, each is
+compared with the one that has least of its own, since a text is most like the version nearest to the
+common source, and with a neighbour.  So the comparisons grow with the texts, not with the pairs in a group.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Per document: ``node`` (a hash of its shingle set), its shingles in 32 bits, and a key per band."""
+    """Per document: ``node`` (a hash of its shingles), all its shingles in 32 bits, and a key per band."""
     def profile(batches):
         for batch in batches:
             for piece in pieces(batch.column("text"), 1 << 21):
@@ -65,11 +68,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 rows, hashes = rows[order], hashes[order]
                 new = np.ones(len(rows), dtype=bool)
                 new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-                rows, hashes = rows[new], hashes[new]
+                weights = np.diff(np.flatnonzero(new), append=len(new)).astype(float)
                 ends = np.searchsorted(rows, np.arange(n + 1))
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ _STEP))])
                 node = mix(total[ends[1:]] - total[ends[:-1]] + np.diff(ends).astype(np.uint64))
-                kept = signatures(rows, hashes, np.ones(len(rows)), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+                kept = signatures(rows[new], hashes[new], weights, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
                 bands = np.zeros((n, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(ROWS):
                     bands = mix(bands * _STEP + kept[:, :, i])
@@ -85,11 +88,15 @@ def _profiles(docs: DataFrame) -> DataFrame:
         profile, "doc_id long, node long, shingles array<int>, bands array<long>")
 
 
-def _buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` that share their ``key``, with the number ``n`` of these and their ``leader``."""
-    leaders = members.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "key"))
-                                         .alias("leader")).filter("n > 1")
-    return members.join(leaders, "key")
+def _buckets(members: DataFrame, order: Column | None = None) -> DataFrame:
+    """The rows of ``members`` that share their ``key``, with the number ``n`` of these and their ``leader``.
+
+    The leader is the first by ``order``, or else by chance.
+    """
+    chance = F.xxhash64("node", "key")
+    leaders = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.min_by("node", chance if order is None else F.struct(order, chance)).alias("leader"))
+    return members.join(leaders.filter("n > 1"), "key")
 
 
 def _candidates(shared: DataFrame, partitions: int) -> DataFrame:
@@ -113,77 +120,58 @@ def _candidates(shared: DataFrame, partitions: int) -> DataFrame:
 
 
 def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the members of buckets that hold several classes and uncompared pairs."""
+    """``node`` of the members of buckets that hold several classes and uncompared pairs."""
     crowded = shared.filter("n > 2").select("key", "node").join(classes, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = crowded.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
         "least != most").select("key")
-    return crowded.join(mixed, "key", "left_semi").select("node", "component").distinct()
+    return crowded.join(mixed, "key", "left_semi").select("node").distinct()
 
 
-def _possible_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a`` < ``b`` of different ``component`` that can be similar enough, by their rarest shingles.
+def _by_rare_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """Buckets of nodes that share one of their rarest shingles, led by the one with least of its own.
 
-    With the shingles of every set in one order, rarest first, the first one that two similar sets share has
-    enough shingles after it in both.  In the smaller set it comes so early that a passage which many sets
-    have counts only for those that have little else.
+    With the shingles of every set in one order, rarest first, two similar sets share one of the first few.
     """
-    shingle = sets.select("node", F.explode("shingles").alias("shingle"))
+    shingle = sets.select("node", F.explode(F.array_distinct("shingles")).alias("shingle"))
     frequent = shingle.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     ordered = shingle.join(frequent, "shingle").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
     # Shingles of one set only come first; they take places but lead to no pair.
-    own = F.col("size") - F.size("common")
-    reach = F.col("size") - F.ceil(least * F.col("size") - 1e-6) + 1
-    share = least / (1 + least)
-    left = F.col("size") - own - F.col("place")
-    postings = stored(
-        sets.select("node", "component", F.size("shingles").alias("size")).join(ordered, "node")
-        .filter(own < reach)
-        .select("*", F.posexplode(F.slice("common", F.lit(1), (reach - own).cast("int"))).alias("place", "entry"))
-        .select("node", "component", "size", F.col("entry.shingle").alias("shingle"), left.alias("left"),
-                (left >= 2 * share * F.col("size") - 1e-6).alias("early")), "postings")
-
-    def fit(left_a: str, least_a: str, left_b: str, least_b: str, most_b: str) -> Column:
-        return (F.col(least_a) <= F.col(most_b)) & (
-            F.least(left_a, left_b) >= share * (F.col(least_a) + F.col(least_b)) - 1e-6)
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
-
-    # Classes meet first, by the bounds of their members, so that a large class is not paired with itself.
-    members = postings.drop("early")
-    early = postings.filter("early").drop("early")
-    bounds = [F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("most_left")]
-    one, two = (side(rows.groupBy("shingle", "component").agg(*bounds), name)
-                for rows, name in ((early, "a"), (members, "b")))
-    meetings = one.join(two, "shingle").filter((F.col("component_a") != F.col("component_b")) & fit(
-        "most_left_a", "least_a", "most_left_b", "least_b", "most_b"))
-    return (meetings.join(side(early, "a"), ["shingle", "component_a"])
-            .filter(fit("left_a", "size_a", "most_left_b", "least_b", "most_b"))
-            .join(side(members, "b"), ["shingle", "component_b"])
-            .filter(fit("left_a", "size_a", "left_b", "size_b", "size_b"))
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+    size = F.size(F.array_distinct("shingles"))
+    own = size - F.size("common")
+    reach = size - F.ceil(least * size - 1e-6) + 1 - own
+    members = sets.join(ordered, "node").filter(reach > 0).select(
+        "node", (own / size).alias("own"), F.explode(F.slice("common", F.lit(1), reach.cast("int"))).alias("entry"))
+    members = members.select("node", "own", F.col("entry.shingle").cast("long").alias("key"))
+    return _buckets(members.withColumn("next_key", F.xxhash64("own", "node")), F.col("own"))
+
+
+def probability_jaccard(one: np.ndarray, two: np.ndarray) -> float:
+    """Similarity of two lists of shingles, each weighed by how often it occurs."""
+    values, at = np.unique(np.concatenate([one, two]), return_inverse=True)
+    x = np.bincount(at[:len(one)], minlength=len(values)).astype(float)
+    y = np.bincount(at[len(one):], minlength=len(values)).astype(float)
+    both = (x > 0) & (y > 0)
+    if len(values) + both.sum() == len(one) + len(two):  # nothing is repeated
+        return both.sum() / max(len(values), 1)
+    # The sum over all j of max(x_j / x_i, y_j / y_i), for every common i, by the order of y / x.
+    order = np.argsort(np.divide(y, x, out=np.full(len(x), np.inf), where=x > 0))
+    x, y, both = x[order], y[order], both[order]
+    before, after = np.cumsum(x)[both], (y.sum() - np.cumsum(y))[both]
+    return float((1 / (before / x[both] + after / y[both])).sum())
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+    """The pairs that are similar enough."""
     def check(batches):
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-                one, two = one.values.to_numpy(), two.values.to_numpy()
-                common = len(np.intersect1d(one, two))
-                keep.append(common >= least * (len(one) + len(two) - common) - 1e-9)
+            keep = [probability_jaccard(one.values.to_numpy(), two.values.to_numpy()) >= least - 1e-9
+                    for one, two in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True)]
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    # Sets that differ too much in size can't be similar enough; this spares comparing them.
-    size = F.size("shingles")
-    sized = profiles.select("node", size.alias("size"))
-    fitting = (pairs.join(sized.toDF("a", "size_a"), "a").join(sized.toDF("b", "size_b"), "b")
-               .filter(F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b")).select("a", "b"))
     shingled = profiles.select("node", "shingles")
-    return (fitting.join(shingled.toDF("a", "shingles_a"), "a").join(shingled.toDF("b", "shingles_b"), "b")
+    return (pairs.join(shingled.toDF("a", "shingles_a"), "a").join(shingled.toDF("b", "shingles_b"), "b")
             .mapInArrow(check, "a long, b long"))
 
 
@@ -201,6 +189,12 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
                                                     F.first("bands").alias("bands")), "distinct-profiles")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links, classes, shared = None, None, None
+
+    def between_classes(pairs: DataFrame) -> DataFrame:
+        of = classes.select("node", "component")
+        return (pairs.join(of.toDF("a", "class_a"), "a", "left").join(of.toDF("b", "class_b"), "b", "left")
+                .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+
     for begin, end in ROUNDS:
         bands = F.explode(F.transform(F.sequence(F.lit(begin), F.lit(end - 1)), lambda i: F.struct(
             F.col("bands")[i].alias("key"), F.col("bands")[(i + 1) % BANDS].alias("next_key"))))
@@ -208,17 +202,14 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
         buckets = stored(_buckets(members), "buckets")
         shared = buckets if shared is None else shared.union(buckets)
         pairs = _candidates(buckets, partitions)
-        if classes is not None:
-            of = classes.select("node", "component")
-            pairs = (pairs.join(of.toDF("a", "class_a"), "a", "left").join(of.toDF("b", "class_b"), "b", "left")
-                     .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+        pairs = pairs if classes is None else between_classes(pairs)
         found = stored(_verified(pairs, profiles, least), "links")
         links = found if links is None else links.union(found)
         if end < BANDS:
             classes = stored(connected_components(links), "classes")
     unsettled = stored(_unsettled(shared, classes), "unsettled")
-    sets = profiles.select("node", "shingles").join(unsettled, "node")
-    found = stored(_verified(_possible_pairs(sets, least), profiles, least), "links")
+    alike = stored(_by_rare_shingles(profiles.select("node", "shingles").join(unsettled, "node"), least), "buckets")
+    found = stored(_verified(between_classes(_candidates(alike, partitions)), profiles, least), "links")
     classes = stored(connected_components(links.union(found)), "classes")
     named = documents.select("doc_id", "node").join(classes, "node", "left").select(
         "doc_id", F.coalesce("component", "node").alias("component"))
@@ -231,8 +222,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Of several rows with that id, one stays; rows without ``doc_id`` stay, since none can be told apart.
     """
-    first = near_duplicates(docs).filter("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    first = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 
