@@ -10,8 +10,14 @@ from ..session import checkpoint_dir
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name below ``spark.checkpoint.dir``."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder name below ``spark.checkpoint.dir``, with its file system's scheme.
+
+    All folders of one application lie in one, named by its id, so that they can be expired together.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/{context.applicationId}")
+    top = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{top}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
