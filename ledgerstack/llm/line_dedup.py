@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.files import read_table
-from .storage import new_folder, open_folder, stored
+from .storage import free_name, new_folder, open_folder, stored
 from .words import mix
 
 #: Shorter lines, in characters, are never dropped.
 LEAST_CHARACTERS = 10
-#: Repeated lines that a shard of the index holds on average; one takes about 20 bytes.
+#: Repeated lines that a shard of the index holds on average; one takes about 25 bytes.
 SHARD_LINES = 1 << 20
 #: Bits per key at each level of the perfect hash.
 SPREAD = 2
@@ -31,7 +31,7 @@ _NO_ID = (1 << 63) - 1
 
 
 class PerfectHash:
-    """Numbers n known 64-bit keys from 0 to n - 1 without storing them.
+    """Numbers n known distinct 64-bit keys from 0 to n - 1 without storing them.
 
     Each level has a bit for every key that is alone in its slot there; the others go on to the next
     level.  A key's number is the count of bits before its own.  Unknown keys get any number or -1.
@@ -51,7 +51,7 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
-        levels = []
+        levels, keys = [], np.unique(keys)
         while len(keys):
             size = SPREAD * len(keys)
             slots = cls._slots(keys, len(levels), size)
@@ -71,24 +71,30 @@ class PerfectHash:
 
 
 class LineShard:
-    """Fingerprint, count and first document of the repeated lines in one shard."""
+    """Fingerprint, count and first document of the repeated lines in one shard.
 
-    def __init__(self, numbering: PerfectHash, fingerprints: np.ndarray, counts: np.ndarray, owners: np.ndarray):
-        self.numbering, self.fingerprints, self.counts, self.owners = numbering, fingerprints, counts, owners
+    ``arrays`` holds these in the order of the perfect hash.  Of different lines with the same 64-bit key, which are very
+    rare, only one can have its number; the others stand after all numbered lines and are looked up one by one.
+    """
+
+    def __init__(self, numbering: PerfectHash, **arrays: np.ndarray):
+        self.numbering, self.arrays = numbering, arrays
+        self.numbered = sum(int(np.count_nonzero(bits)) for bits in numbering.levels)
 
     @classmethod
     def build(cls, keys: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> LineShard:
-        keys = keys.view(np.uint64)
-        numbering = PerfectHash.build(keys)
-        order = np.argsort(numbering.numbers(keys))
-        return cls(numbering, fingerprints[order], counts[order], owners[order])
+        numbering = PerfectHash.build(keys.view(np.uint64))
+        _, first = np.unique(keys, return_index=True)
+        order = np.concatenate([first[np.argsort(numbering.numbers(keys[first].view(np.uint64)))],
+                                np.setdiff1d(np.arange(len(keys)), first)])
+        return cls(numbering, fingerprints=fingerprints[order], counts=counts[order], owners=owners[order],
+                   same_keys=keys[order[len(first):]])
 
     def to_bytes(self) -> bytes:
         levels = self.numbering.levels
         out = io.BytesIO()
         np.savez(out, sizes=np.array([len(x) for x in levels], dtype=np.int64),
-                 bits=np.packbits(np.concatenate([*levels, np.zeros(0, bool)])),
-                 fingerprints=self.fingerprints, counts=self.counts, owners=self.owners)
+                 bits=np.packbits(np.concatenate([*levels, np.zeros(0, bool)])), **self.arrays)
         return out.getvalue()
 
     @classmethod
@@ -96,18 +102,21 @@ class LineShard:
         with np.load(io.BytesIO(data)) as part:
             bits = np.unpackbits(part["bits"], count=int(part["sizes"].sum())).astype(bool)
             levels = np.split(bits, np.cumsum(part["sizes"])[:-1]) if len(part["sizes"]) else []
-            return cls(PerfectHash(levels), part["fingerprints"], part["counts"], part["owners"])
+            return cls(PerfectHash(levels), **{c: part[c] for c in part.files if c not in ("bits", "sizes")})
 
     def first_documents(self, keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which lines are repeated ones, and the first document of each of these."""
-        at = self.numbering.numbers(keys.view(np.uint64))
+        at, known_prints = self.numbering.numbers(keys.view(np.uint64)), self.arrays["fingerprints"]
         known = at >= 0
-        known[known] = self.fingerprints[at[known]] == fingerprints[known]
-        return known, self.owners[at[known]]
+        known[known] = known_prints[at[known]] == fingerprints[known]
+        for i, key in enumerate(self.arrays["same_keys"], self.numbered):
+            same = (keys == key) & (fingerprints == known_prints[i])
+            at[same], known[same] = i, True
+        return known, self.arrays["owners"][at[known]]
 
 
 def _line_keys(docs: DataFrame) -> DataFrame:
-    """Distinct lines of every document: 64-bit key, 32-bit fingerprint and the line numbers."""
+    """Distinct lines of every document: 64-bit key, 64-bit fingerprint and the line numbers."""
     def keys(batches):
         for batch in batches:
             ids, hashes, numbers = [], [], []
@@ -124,11 +133,11 @@ def _line_keys(docs: DataFrame) -> DataFrame:
                 numbers += found.values()
             both = np.frombuffer(b"".join(hashes), dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1].astype(np.int32)),
+                [pa.array(ids, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
                  pa.array(numbers, pa.list_(pa.int32()))], ["doc_id", "key", "fingerprint", "lines"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        keys, "doc_id long, key long, fingerprint int, lines array<int>")
+        keys, "doc_id long, key long, fingerprint long, lines array<int>")
 
 
 def build_index(lines: DataFrame, folder: str) -> int:
@@ -186,35 +195,38 @@ def _repeats(lines: DataFrame, folder: str, shards: int) -> DataFrame:
             .groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("dropped_lines")))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """All rows of ``docs`` with repeated lines cut from ``text``, ``n_lines`` (before) and ``n_dropped``.
 
     Lines are compared without white space at their ends and with A-Z lower-cased.  A line of at least
     ``LEAST_CHARACTERS`` found in two or more rows stays only in the smallest ``doc_id`` that has it.  NULL
     and empty texts are one empty line, and become empty texts.  Rows that share a ``doc_id`` keep and lose
     the same lines; those without one come last.  Other columns are kept; earlier ``n_lines`` and
-    ``n_dropped`` are replaced.
+    ``n_dropped`` are replaced, unless ``counts`` is off, which gives the columns of ``docs`` only.
     """
     lines = stored(_line_keys(docs), "line-keys")
     folder = new_folder(docs.sparkSession, "line-index")
-    repeats = _repeats(lines, folder, build_index(lines, folder)).withColumnRenamed("doc_id", "line_doc")
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*columns).join(
-        repeats, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("line_doc"), "left").drop("line_doc")
-    schema = joined.drop("dropped_lines").schema.add("n_lines", "long").add("n_dropped", "long")
+    doc, gone_lines = free_name("line_doc", docs.columns), free_name("dropped_lines", docs.columns)
+    repeats = _repeats(lines, folder, build_index(lines, folder)).toDF(doc, gone_lines)
+    added = ["n_lines", "n_dropped"] if counts else []
+    joined = docs.select(*(c for c in docs.columns if c not in added)).join(
+        repeats, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col(doc), "left").drop(doc)
+    schema = joined.drop(gone_lines).schema
+    for name in added:
+        schema = schema.add(name, "long")
 
     def cut(batches):
         for batch in batches:
-            texts, counts, dropped = [], [], []
+            texts, sizes, dropped = [], [], []
             for text, gone in zip(batch.column("text").fill_null("").to_pylist(),
-                                  batch.column("dropped_lines").to_pylist(), strict=True):
+                                  batch.column(gone_lines).to_pylist(), strict=True):
                 lines = text.split("\n")
                 gone = {i for i in gone or () if i < len(lines)}
                 texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text)
-                counts.append(len(lines))
+                sizes.append(len(lines))
                 dropped.append(len(gone))
-            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(counts, pa.int64()),
-                   "n_dropped": pa.array(dropped, pa.int64())}
+            new = {"text": pa.array(texts, pa.string())} | {
+                name: pa.array(n, pa.int64()) for name, n in zip(added, (sizes, dropped))}
             yield pa.RecordBatch.from_arrays([new[c] if c in new else batch.column(c) for c in schema.names],
                                              schema.names)
 

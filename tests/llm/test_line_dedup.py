@@ -47,12 +47,28 @@ def test_missing_and_repeated_ids(spark):
         ("4", line), ("4", line), ("7", ""), ("None", ""), ("None", "")]
 
 
+def test_clashing_column_names(spark):
+    row = (1, "a line that repeats", 7, 8, 9, 10)
+    df = spark.createDataFrame([row, (2, *row[1:])], "doc_id long, text string, line_doc int, Dropped_Lines int, "
+                                                     "n_lines int, key int")
+    assert sorted(map(tuple, drop_repeated_lines(df, counts=False).collect())) == [row, (2, "", *row[2:])]
+    assert drop_repeated_lines(df).select("line_doc", "Dropped_Lines", "n_lines", "key").distinct().collect() == [
+        (7, 8, 1, 10)]
+
+
+def test_lines_with_equal_keys():
+    keys, prints = np.array([5, 5, 7, 5], dtype=np.int64), np.array([1, 2, 3, 4], dtype=np.int64)
+    shard = LineShard.from_bytes(LineShard.build(keys, prints, np.full(4, 2), prints * 10).to_bytes())
+    known, first = shard.first_documents(np.array([5, 5, 5, 7, 5, 7, 9]), np.array([4, 2, 1, 3, 3, 1, 1]))
+    assert known.tolist() == [True] * 4 + [False] * 3 and first.tolist() == [40, 20, 10, 30]
+
+
 def test_perfect_hash():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
     numbers = PerfectHash.build(keys).numbers(keys)
     assert sorted(numbers.tolist()) == list(range(len(keys)))
-    marks = np.arange(len(keys), dtype=np.int32)
-    shard = LineShard.build(keys.view(np.int64), marks, marks.astype(np.int64), marks.astype(np.int64))
+    marks = np.arange(len(keys))
+    shard = LineShard.build(keys.view(np.int64), marks, marks, marks)
     again = LineShard.from_bytes(shard.to_bytes())
     known, first = again.first_documents(keys.view(np.int64), marks)
     assert known.all() and (first == marks).all()
