@@ -2,6 +2,10 @@
 
 Toxic documents go, repeated lines are cut, one document of each near-duplicate group stays, documents with
 benchmark passages go, and the rest is packed.  Each stage works on all that the one before it kept.
+
+Documents have ``doc_id`` and ``text``; all other columns pass through every stage but the last, whatever they are
+called.  NULL and empty texts are no reason to reject a document, but as copies of each other only the first of them
+stays.  Of rows that share a ``doc_id`` one stays, and rows without one all stay.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that an earlier one has; ``n_chars`` follows the text."""
-    cut = drop_repeated_lines(docs)
+    cut = drop_repeated_lines(docs, counts=False)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
