@@ -76,10 +76,10 @@ def _places(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame, size: int = FILTER_BITS) -> DataFrame:
-    """``text`` of the rows of ``docs`` whose ``doc_id`` is in ``ids``.
+def _words_of(docs: DataFrame, ids: DataFrame, size: int = FILTER_BITS) -> DataFrame:
+    """``doc_id`` and the distinct ``words`` of the rows of ``docs`` whose ``doc_id`` is in ``ids``.
 
-    A Bloom filter of ``size`` bits first drops most of the others where they are read, so few texts are shuffled.
+    A Bloom filter of ``size`` bits first drops most of the others where they are read, so few rows are shuffled.
     """
     def cells(batches):
         for batch in batches:
@@ -94,10 +94,17 @@ def _texts_of(docs: DataFrame, ids: DataFrame, size: int = FILTER_BITS) -> DataF
     def likely(batches):
         for batch in batches:
             cell, bit = _places(batch.column("doc_id").to_numpy(), size)
-            yield batch.filter(pa.array(((bits[cell] & bit) != 0).all(axis=0)))
+            batch = batch.filter(pa.array(((bits[cell] & bit) != 0).all(axis=0)))
+            for piece in pieces(batch.column("text")):
+                texts = batch.column("text")[piece]
+                rows, words = _text_words(texts)
+                ends = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[piece], pa.ListArray.from_arrays(pa.array(ends), pa.array(words))],
+                    ["doc_id", "words"])
 
-    known = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    return known.mapInArrow(likely, "doc_id long, text string").join(ids, "doc_id", "left_semi").select("text")
+    return docs.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(
+        likely, "doc_id long, words array<long>").join(ids, "doc_id", "left_semi")
 
 
 def _telling_words(docs: DataFrame, toxic_ids: DataFrame, n_all: int) -> np.ndarray:
@@ -105,7 +112,7 @@ def _telling_words(docs: DataFrame, toxic_ids: DataFrame, n_all: int) -> np.ndar
     n_toxic = max(1, docs.select("doc_id").join(toxic_ids, "doc_id", "left_semi").count())
     none = F.lit(0).cast("long")
     counts = (_word_counts(docs).select("word", F.col("n").alias("n_all"), none.alias("n_toxic"))
-              .union(_word_counts(_texts_of(docs, toxic_ids)).select("word", none, "n"))
+              .union(_words_of(docs, toxic_ids).select(F.explode("words"), none, F.lit(1).cast("long")))
               .groupBy("word").agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic")))
     toxic, usual = F.col("n_toxic") / n_toxic, (F.col("n_all") + 0.5) / (n_all + 1)
     errors = (toxic - usual) / F.sqrt(usual * (1 - F.least(usual, F.lit(0.999))) / n_toxic)

@@ -43,7 +43,8 @@ def test_only_labelled_documents_count(spark):
                                  "doc_id long, text string")
     ids = spark.createDataFrame([(i,) for i in [*range(10), *range(1000, 9000)]], "doc_id long")
     for size in (64, 1 << 20):  # the smaller filter lets all texts through
-        assert [r.text for r in toxicity._texts_of(docs, ids, size).collect()] == ["mark a"] * 10
+        found = toxicity._words_of(docs, ids, size).collect()
+        assert sorted(r.doc_id for r in found) == list(range(10)) and {len(r.words) for r in found} == {2}
     # The 8000 labels without a document don't make the mark look rare.
     assert len(toxicity._telling_words(docs, ids, 501)) == 1
 
