@@ -191,6 +191,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
                 .select(*pieces.columns, (F.col("number") + F.col("before")).alias("number")))
 
     def place(batches):
+        text_encoder.cache_clear()  # all documents are cut: later steps get the memory of this worker's encoder
         for batch in batches:
             length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
             run = runs[np.searchsorted(keys, length << 48 | number, side="right") - 1]
