@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at once; the arrays below take about 30 times as much.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = b" \t\n\x0b\x0c\r"
