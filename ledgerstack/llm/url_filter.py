@@ -1,11 +1,15 @@
 """Allow or block pages by their URL: listed rules first, a learnt classifier for the rest.
 
-The classifier is a logistic regression on hashed character n-grams of host and path, trained on a small
-table of labelled URLs.  All of it runs as DataFrame expressions and Spark's own machine learning.
+The classifier is a logistic regression on hashed character n-grams of host and path.  It learns from a small table
+of labelled URLs, with the hosts of the pages themselves as ordinary examples, one URL for each.  There are two
+models, each fitted to half of the hosts, and a URL is judged by the one that never saw its host.  All of it runs as
+DataFrame expressions and Spark's own machine learning.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,41 +17,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.files import read_table
+from .storage import stored
 
 #: Rules in the order host/path: allowed and blocked places.
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
          ("net/fr/", "block")]
-#: Examples that the classifier learns from: URLs as they occur on the web, and their label.
-LABELLED_URLS = [
-    ("https://en.encyclopedia.example.org/wiki/History_of_paper", "allow"),
-    ("https://docs.library.example.org/manual/install.html", "allow"),
-    ("http://www.museum.example.net/exhibitions/2023/", "allow"),
-    ("https://news.daily.example.net/en/politics/article-48211.html", "allow"),
-    ("https://university.example.net/research/papers/12", "allow"),
-    ("https://blog.gardener.example.org/de/tomaten-pflanzen", "allow"),
-    ("https://recipes.kitchen.example.net/en/bread/7102", "allow"),
-    ("http://weather.example.net/fr/previsions/paris", "allow"),
-    ("https://forum.cyclists.example.net/en/thread/5523?page=2", "allow"),
-    ("https://parliament.example.org/debates/2021-03-04", "allow"),
-    ("https://hospital.example.org/en/advice/sleep", "allow"),
-    ("https://school.example.net/de/mathematik/aufgaben/17", "allow"),
-    ("https://casino-bonus.example.org/play/slots?ref=win", "block"),
-    ("http://free-casino-jackpot.example.org/bet/now", "block"),
-    ("https://cheap-pills.example.net/buy/viagra-online", "block"),
-    ("http://xxx-cams.example.org/live/adult", "block"),
-    ("https://adult-dating.example.net/hot/singles", "block"),
-    ("http://crack-keygen.example.org/download/serial.exe", "block"),
-    ("https://fast-loans.example.net/apply/no-credit-check", "block"),
-    ("http://porn-tube.example.org/videos/99120", "block"),
-    ("https://replica-watches.example.net/buy/cheap", "block"),
-    ("http://win-free-phone.example.org/claim/prize", "block"),
-    ("https://online-poker-bet.example.net/jackpot/login", "block"),
-    ("http://warez-torrents.example.org/download/movies", "block"),
+#: Made-up names of hosts, and paths, of the kinds that block lists name: gambling, adult content, pills, fraud, piracy, advertising, spam.
+BLOCKED_URLS = [
+    ("casino-bonus", "play/slots"), ("free-casino-jackpot", "bet/now"),
+    ("www.grand-casino", "en/login"), ("best-bets", "odds/today"),
+    ("m.sports-bets", "en/live"), ("online-poker-bet", "jackpot"),
+    ("win-poker", "de/tables"), ("win-free-phone", "claim/prize"),
+    ("adult-dating", "hot/singles"), ("www.adult-videos", "en/1201"),
+    ("blog.adult-pics", "fr/88"), ("xxx-cams", "live/adult"),
+    ("free-xxx", "videos/3"), ("porn-tube", "videos/99120"), ("hot-porn", "en/7"),
+    ("cheap-pills", "buy/online"), ("diet-pills", "order"),
+    ("cheap-viagra", "en/buy"), ("viagra-shop", "de/kaufen"),
+    ("fast-loans", "apply/no-credit-check"), ("payday-loans", "en/apply"),
+    ("replica-watches", "buy/cheap"), ("cheap-replica-bags", "shop"),
+    ("crack-keygen", "download/serial.exe"), ("game-crack", "en/download"),
+    ("warez-torrents", "download/movies"), ("free-torrents", "top/100"),
+    ("ads-network", "click/5512"), ("www.pop-ads", "en/banner"),
+    ("track-ads", "pixel/1"), ("link-farm", "page/4011"),
+    ("spam-links", "en/992"), ("seo-spam", "fr/12"),
+]
+#: Made-up ones that resemble these in a word or two but are welcome.
+ALLOWED_URLS = [
+    ("en.encyclopedia", "wiki/Casino_architecture"), ("docs.library", "manual/install.html"),
+    ("www.museum", "exhibitions/2023/"), ("news.daily", "en/politics/article-48211.html"),
+    ("university", "research/papers/12"), ("blog.gardener", "de/tomaten-pflanzen"),
+    ("recipes.kitchen", "en/bread/7102"), ("weather", "fr/previsions/paris"),
+    ("forum.cyclists", "en/thread/5523"), ("parliament", "debates/2021-03-04"),
+    ("hospital", "en/advice/sleeping-pills"), ("school", "de/mathematik/aufgaben/17"),
 ]
+#: Endings that the names get in turn, so that none tells the labels apart.
+ENDINGS = ["org", "example.org", "net", "example.net", "com", "example.com"]
 GRAMS = (3, 4)
 FEATURES = 1 << 16
-#: Blocked from this chance on: only what looks clearly like the blocked examples.
-BLOCK_FROM = 0.8
+#: Most hosts of the pages that serve as ordinary examples, chosen by their hash.
+MOST_ORDINARY = 20_000
+#: Chances from which on a URL could be blocked; the one that judges unseen hosts best is taken.
+THRESHOLDS = [i / 20 for i in range(1, 20)]
+#: Blocking a share of the allowed examples is as bad as missing so many times that share of the others.
+WRONG_BLOCK = 10
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -64,7 +76,10 @@ def path_of(url: Column | str) -> Column:
 
 
 def matching_rule(host: Column | str, path: Column | str, rules: list[tuple[str, str]]) -> Column:
-    """The longest rule for the host or a domain above it whose path begins the URL's path, with its verdict."""
+    """The longest rule for the host or a domain above it whose path begins the URL's path, with its verdict.
+
+    Of two fitting rules of equal length the later one in ``rules`` wins.  Without a fitting rule the result is NULL.
+    """
     host, path = (F.col(c) if isinstance(c, str) else c for c in (host, path))
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule, verdict in sorted(rules, key=lambda r: len(r[0])):
@@ -92,37 +107,95 @@ def _features(urls: DataFrame) -> DataFrame:
         urls.withColumn("url_grams", _grams("host", "path")))
 
 
-def learn(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit on ``url`` and ``label`` (allow or block); rows without either are ignored."""
-    known = (examples.filter(F.col("url").isNotNull() & F.col("label").isin("allow", "block"))
-             .select(host_of("url").alias("host"), path_of("url").alias("path"),
-                     (F.col("label") == "block").cast("double").alias("blocked")))
-    return LogisticRegression(featuresCol="url_features", labelCol="blocked", regParam=0.01,
-                              maxIter=50).fit(_features(known))
+@dataclass
+class UrlModel:
+    """Two fitted classifiers, each for the hosts that it never saw.
+
+    ``caught`` and ``wrong`` are the shares of the blocked and allowed examples that ``block_from`` blocks, each
+    judged as an unseen host.
+    """
+
+    fitted: list[LogisticRegressionModel]
+    block_from: float
+    caught: float
+    wrong: float
+
+    def chances(self, urls: DataFrame) -> DataFrame:
+        """Adds ``block_chance`` to URLs with ``host`` and ``path``."""
+        urls = _features(urls)
+        for i, model in enumerate(self.fitted):
+            urls = model.copy({model.probabilityCol: f"chance_{i}", model.rawPredictionCol: "",
+                               model.predictionCol: ""}).transform(urls)
+        return urls.withColumn("block_chance", F.when(_half("host") == 0, vector_to_array("chance_0")[1]).otherwise(
+            vector_to_array("chance_1")[1]))
 
 
-def labelled_urls(spark: SparkSession, examples: list[tuple[str, str]] = LABELLED_URLS) -> DataFrame:
-    """The examples as a table with ``url`` and ``label``."""
-    rows = F.array(*(F.struct(F.lit(u).alias("url"), F.lit(label).alias("label")) for u, label in examples))
-    return spark.range(1).select(F.inline(rows))
+def _half(host: Column | str) -> Column:
+    return F.crc32(host) % 2
 
 
-def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def learn(examples: DataFrame) -> UrlModel | None:
+    """Fit on ``url`` and ``label`` (allow or block); both labels weigh the same.
+
+    Rows without either are ignored and repeated URLs count once, as blocked if they have both labels.  There is no
+    model unless each half of the hosts has examples of both labels.
+    """
+    known = stored(examples.filter(F.col("url").isNotNull() & F.col("label").isin("allow", "block"))
+                   .select(host_of("url").alias("host"), path_of("url").alias("path"),
+                           (F.col("label") == "block").cast("double").alias("blocked"))
+                   .groupBy("host", "path").agg(F.max("blocked").alias("blocked")), "labelled-urls")
+    sizes = {(r.half, r.blocked): r["count"] for r in known.groupBy(_half("host").alias("half"), "blocked").count().collect()}
+    if len(sizes) < 4:
+        return None
+    fitted = []
+    for half in (0, 1):
+        weight = F.when(F.col("blocked") == 1, 1 / sizes[1 - half, 1.0]).otherwise(1 / sizes[1 - half, 0.0])
+        fitted.append(LogisticRegression(
+            featuresCol="url_features", labelCol="blocked", weightCol="url_weight", regParam=0.01, maxIter=50).fit(
+            _features(known.filter(_half("host") != half).withColumn("url_weight", weight))))
+    shares = UrlModel(fitted, 0.5, 0.0, 0.0).chances(known).groupBy("blocked").agg(
+        *(F.avg((F.col("block_chance") >= t).cast("int")).alias(str(t)) for t in THRESHOLDS)).orderBy("blocked").collect()
+    wrong, caught = (row[1:] for row in shares)
+    value = [c - WRONG_BLOCK * w for c, w in zip(caught, wrong, strict=True)]
+    best = [i for i, v in enumerate(value) if v == max(value)]
+    best = best[len(best) // 2]
+    return UrlModel(fitted, THRESHOLDS[best], caught[best], wrong[best])
+
+
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The listed examples as a table with ``url`` and ``label``."""
+    rows = [F.struct(F.lit(f"https://{name}.{ENDINGS[i % len(ENDINGS)]}/{path}").alias("url"), F.lit(label).alias("label"))
+            for label, urls in (("block", BLOCKED_URLS), ("allow", ALLOWED_URLS)) for i, (name, path) in enumerate(urls)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def ordinary_urls(pages: DataFrame, most: int = MOST_ORDINARY) -> DataFrame:
+    """One URL of each host in ``pages``, of at most ``most`` hosts, labelled as allowed."""
+    host = host_of("url")
+    return (pages.select("url", host.alias("host")).filter("host != ''").groupBy("host").agg(F.min("url").alias("url"))
+            .orderBy(F.xxhash64("host"), "host").limit(most).select("url", F.lit("allow").alias("label")))
+
+
+def judge(pages: DataFrame, model: UrlModel | None, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_chance`` of every page.
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored.  A NULL or empty URL, or one without
-    ``://``, has an empty host and path; like any URL without a rule it is judged by the classifier.
-    Repeated rows are judged one by one.
+    ``://``, has an empty host and path; like any URL without a rule it is judged by the classifier.  Without a
+    model, URLs without a rule are allowed and ``block_chance`` is NULL.  Repeated rows are judged one by one.
     """
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     found = matching_rule("host", "path", rules)
-    chance = vector_to_array("probability")[1]
-    learnt = F.when(F.col("block_chance") >= BLOCK_FROM, "block").otherwise("allow")
-    return (model.transform(_features(urls)).withColumn("block_chance", chance)
-            .select("page_id", "host", "path", found["rule"].alias("rule"),
-                    F.coalesce(found["verdict"], learnt).alias("verdict"), "block_chance"))
+    if model is None:
+        judged = urls.withColumn("block_chance", F.lit(None).cast("double"))
+        learnt = F.lit("allow")
+    else:
+        judged = model.chances(urls)
+        learnt = F.when(F.col("block_chance") >= model.block_from, "block").otherwise("allow")
+    return judged.select("page_id", "host", "path", found["rule"].alias("rule"),
+                         F.coalesce(found["verdict"], learnt).alias("verdict"), "block_chance")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL."""
-    return judge(read_table(spark, folder, "pages"), learn(labelled_urls(spark)))
+    pages = read_table(spark, folder, "pages")
+    return judge(pages, learn(labelled_urls(spark).union(ordinary_urls(pages))))
