@@ -56,10 +56,8 @@ GRAMS = (3, 4)
 FEATURES = 1 << 16
 #: Most hosts of the pages that serve as ordinary examples, chosen by their hash.
 MOST_ORDINARY = 20_000
-#: Chances from which on a URL could be blocked; the one that judges unseen hosts best is taken.
-THRESHOLDS = [i / 20 for i in range(1, 20)]
-#: Blocking a share of the allowed examples is as bad as missing so many times that share of the others.
-WRONG_BLOCK = 10
+#: Share of the allowed examples, each judged as an unseen host, that may reach the chance from which on URLs are blocked.
+MOST_WRONG = 0.02
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -111,14 +109,12 @@ def _features(urls: DataFrame) -> DataFrame:
 class UrlModel:
     """Two fitted classifiers, each for the hosts that it never saw.
 
-    ``caught`` and ``wrong`` are the shares of the blocked and allowed examples that ``block_from`` blocks, each
-    judged as an unseen host.
+    ``caught`` is the share of the blocked examples, each judged as an unseen host, that reach ``block_from``.
     """
 
     fitted: list[LogisticRegressionModel]
     block_from: float
     caught: float
-    wrong: float
 
     def chances(self, urls: DataFrame) -> DataFrame:
         """Adds ``block_chance`` to URLs with ``host`` and ``path``."""
@@ -153,13 +149,10 @@ def learn(examples: DataFrame) -> UrlModel | None:
         fitted.append(LogisticRegression(
             featuresCol="url_features", labelCol="blocked", weightCol="url_weight", regParam=0.01, maxIter=50).fit(
             _features(known.filter(_half("host") != half).withColumn("url_weight", weight))))
-    shares = UrlModel(fitted, 0.5, 0.0, 0.0).chances(known).groupBy("blocked").agg(
-        *(F.avg((F.col("block_chance") >= t).cast("int")).alias(str(t)) for t in THRESHOLDS)).orderBy("blocked").collect()
-    wrong, caught = (row[1:] for row in shares)
-    value = [c - WRONG_BLOCK * w for c, w in zip(caught, wrong, strict=True)]
-    best = [i for i, v in enumerate(value) if v == max(value)]
-    best = best[len(best) // 2]
-    return UrlModel(fitted, THRESHOLDS[best], caught[best], wrong[best])
+    judged = stored(UrlModel(fitted, 0.5, 0.0).chances(known).select("blocked", "block_chance"), "url-chances")
+    block_from = max(0.5, judged.filter("blocked = 0").agg(F.percentile("block_chance", F.lit(1 - MOST_WRONG))).first()[0])
+    caught = judged.filter("blocked = 1").agg(F.avg((F.col("block_chance") >= block_from).cast("int"))).first()[0]
+    return UrlModel(fitted, block_from, caught)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
