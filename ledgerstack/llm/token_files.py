@@ -30,8 +30,8 @@ from .words import pieces
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: Ids in a block, and the most lanes it has.
-BLOCK_IDS = 1 << 20
-LANES = 2048
+BLOCK_IDS = 1 << 22
+LANES = 8192
 #: Steps that a lane has at least, so that small blocks have few lanes.
 LEAST_STEPS = 256
 
