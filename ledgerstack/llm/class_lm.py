@@ -151,11 +151,12 @@ class ClassModel:
         """Give each word that was not clustered the class that best explains its neighbours."""
         classes, end, rare, clustered, by_number = self.classes, self.end, self.rare, self.clustered, self.by_number
         forward, size = self._gains()
+        # Looked-up words travel by their number, which packs better than a hash; one hash in 10^13 is as small as that.
 
         def steps(batches):
             for batch in batches:
                 numbers = batch.column("numbers").flatten().to_numpy()
-                words, of = by_number[numbers], classes[numbers]
+                words, of = numbers.astype(np.int64), classes[numbers]
                 words[numbers == rare] = batch.column("rare").flatten().to_numpy()
                 step = np.append(_END_CLASS, of[:-1]) * _WIDTH + np.append(of[1:], _END_CLASS)
                 other = (numbers >= clustered) & (numbers != end)
@@ -176,7 +177,10 @@ class ClassModel:
                     gain = n[some] * (forward[before[some], :CLASSES] + forward[:CLASSES, after[some]].T - size[:CLASSES])
                     best[row:stop] = np.add.reduceat(gain, ends[row:stop] - ends[row]).argmax(axis=1)
                     row = stop
-                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], ["word", "class"])
+                words = batch.column("word").to_numpy()
+                looked_up = (words >= 0) & (words < rare)
+                words = np.where(looked_up, by_number[np.where(looked_up, words, 0)], words)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(best)], ["word", "class"])
 
         # No word here has more than one in CLUSTERED tokens, nor more neighbours than pairs of classes.
         around = (encoded.select("numbers", "rare").mapInArrow(steps, "word long, step int, n long").repartition("word")
@@ -195,40 +199,45 @@ class ClassModel:
             self.class_words[row["class"]] += row["words"]
 
     def classify(self, encoded: DataFrame) -> DataFrame:
-        """``classes`` of the tokens of every encoded text, with their number, that of known ones and the log counts."""
+        """``classes`` of the tokens of every encoded text, a byte each, their number, that of known ones and log counts."""
+        place = F.col("place").cast("long") * 256 + F.coalesce("class", F.lit(_UNSEEN))
         rare = (encoded.select("row", F.posexplode("rare").alias("place", "word")).join(self.others, "word", "left")
-                .groupBy("row").agg(
-                    F.sort_array(F.collect_list(F.struct("place", F.coalesce("class", F.lit(_UNSEEN)).alias("class"))))
-                    .getField("class").alias("rare_classes"),
-                    F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
-                    F.count("count").alias("rare_known")))
-        classes, other = self.classes.astype(np.int32), self.rare
+                .select("row", place.alias("place"), "count")
+                .groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("rare_classes"),
+                                    F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
+                                    F.count("count").alias("rare_known")))
+        classes = self.classes.astype(np.uint8)
 
-        def fill(batches):
+        def look_up(batches):
             for batch in batches:
                 lists = batch.column("numbers")
-                numbers = lists.flatten().to_numpy()
-                of = classes[numbers]
-                of[numbers == other] = batch.column("rare_classes").flatten().to_numpy()
-                ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in kept), pa.ListArray.from_arrays(pa.array(ends), pa.array(of))],
-                    [*kept, "classes"])
+                    [*batch.columns[:-1], _as_bytes(classes[lists.flatten().to_numpy()], lists.value_lengths().to_numpy())],
+                    [*batch.schema.names[:-1], "classes"])
 
-        kept = ["doc_id", "held_out", "n_tokens", "n_known", "log_counts"]
-        return encoded.join(rare, "row", "left").select(
-            "doc_id", "held_out", F.size("numbers").cast("long").alias("n_tokens"),
-            (F.size("numbers") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))).alias("log_counts"), "numbers", "rare_classes",
-        ).mapInArrow(fill, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,"
-                           " classes array<int>")
+        def fill(batches):
+            for batch in batches:
+                of, sizes = _from_bytes(batch.column("classes"))
+                of[of == _UNSEEN] = batch.column("rare_classes").flatten().to_numpy() % 256  # only rare words had none
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], _as_bytes(of, sizes)],
+                                                 [*batch.schema.names[:-2], "classes"])
+
+        looked_up = encoded.select(
+            "row", "doc_id", "held_out", F.size("numbers").cast("long").alias("n_tokens"), F.size("rare").alias("n_rare"),
+            "log_counts", "numbers").mapInArrow(look_up, "row long, doc_id long, held_out boolean, n_tokens long, n_rare int,"
+                                                         " log_counts double, classes binary")
+        return looked_up.join(rare, "row", "left").select(
+            "doc_id", "held_out", "n_tokens",
+            (F.col("n_tokens") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))).alias("log_counts"), "rare_classes", "classes",
+        ).mapInArrow(fill, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, classes binary")
 
     def count_steps(self, classified: DataFrame) -> None:
         """Count how the classes of all words follow each other."""
         def count(batches):
             total = np.zeros(_WIDTH * _WIDTH, dtype=np.int64)
             for batch in batches:
-                of = batch.column(0).flatten().to_numpy()
+                of = _from_bytes(batch.column(0))[0].astype(np.int64)
                 total += np.bincount(np.append(_END_CLASS, of[:-1])[:len(of)] * _WIDTH + of, minlength=len(total))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
@@ -255,8 +264,7 @@ class ClassModel:
 
         def add(batches):
             for batch in batches:
-                lists = batch.column("classes")
-                sizes, of = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+                of, sizes = _from_bytes(batch.column("classes"))
                 logs = steps[np.append(_END_CLASS, of[:-1])[:len(of)], of]
                 sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes) if len(sizes) else np.zeros(0)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums)], [*batch.schema.names[:-1], "steps"])
@@ -268,6 +276,17 @@ class ClassModel:
             (F.col("log_counts") + F.col("steps")).alias("score"))
 
 
+def _as_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values of the given sizes, one after the other."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _from_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    values = column.to_pylist()
+    return np.frombuffer(bytearray().join(values), np.uint8), np.fromiter(map(len, values), np.int64, len(values))
+
+
 def _cells(counts: DataFrame, size: int) -> np.ndarray:
     """Sums of ``n`` by ``cell``, of which there are at most ``size``."""
     rows = counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
