@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources.files import read_table
 from .storage import new_folder, open_folder, stored
-from .tokens import text_encoder, text_list, vocabulary
+from .tokens import ENCODED_BYTES, text_encoder, vocabulary
 from .words import pieces
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -47,22 +47,23 @@ _BLOCK = struct.Struct("<IIIII")  # ids, largest id, bytes, lanes, checksum
 
 
 #: New confidence after a wrong guess (first half) and a right one, and whether the guess is kept.
-_NEXT_TRUST = np.array([t >> 1 for t in range(_SURE + 1)] + [min(t + 1, _SURE) for t in range(_SURE + 1)])
+_NEXT_TRUST = np.array([t >> 1 for t in range(_SURE + 1)] + [min(t + 1, _SURE) for t in range(_SURE + 1)], np.int32)
 _KEEPS = np.array([t > 1 for t in range(_SURE + 1)] + [True] * (_SURE + 1))
 
 
 class _Model:
     """Predictions of a block; coder and decoder update it alike.
 
-    A guess is stored as ``id * 8 + confidence``.
+    A guess is stored as ``id * 8 + confidence``.  Ids and intervals fit in 32 bits, which halves the memory that
+    each step goes through.
     """
 
     def __init__(self, lanes: int, symbols: int):
         self.symbols = symbols
         self.counts = np.zeros(symbols, dtype=np.int64)
         self.seen, self.next_build, self.fresh = 0, 0, []
-        self.last = self.earlier = np.full(lanes, symbols, dtype=np.int64)
-        self.tables = np.zeros(symbols + 1, np.int64), np.zeros(1 << _TABLE_BITS, np.int64)
+        self.last = self.earlier = np.full(lanes, symbols, dtype=np.int32)
+        self.tables = np.zeros(symbols + 1, np.int32), np.zeros(1 << _TABLE_BITS, np.int32)
         # Per pair of confidences, and whether both guesses agree: how often order 2 was right, else order 1,
         # else neither.
         self.right = np.tile(np.array([1.0, 1.0, 2.0]), (2 * (_SURE + 1) ** 2, 1))
@@ -73,58 +74,65 @@ class _Model:
             self.counts += np.bincount(np.concatenate(self.fresh), minlength=self.symbols)
             self.fresh = []
         room = (1 << _FREQUENCY_BITS) - self.symbols
-        self.sizes = 1 + self.counts * room // max(self.seen, 1)
+        self.sizes = (1 + self.counts * room // max(self.seen, 1)).astype(np.int32)
         self.sizes[-1] += (1 << _FREQUENCY_BITS) - int(self.sizes.sum())
-        self.ends = np.cumsum(self.sizes)
-        self.starts = self.ends - self.sizes
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.owners = None
         self.next_build = self.seen + max(self.seen // 4, 1)
 
     def predict(self) -> None:
         """Guesses of orders 1 and 2 for every lane, and the weights of all orders."""
         if self.seen >= self.next_build:
             self._build()
-        pair = (self.last * 0x9E3779B1 + self.earlier * 0x85EBCA77) >> 13 & ((1 << _TABLE_BITS) - 1)
-        self.slots = self.last, pair
-        one, two = self.stored = self.tables[0][self.last], self.tables[1][pair]
+        last, earlier = self.last.view(np.uint32), self.earlier.view(np.uint32)
+        pair = last * np.uint32(0x9E3779B1) + earlier * np.uint32(0x85EBCA77)
+        self.slots = self.last.astype(np.intp), (pair >> 13 & ((1 << _TABLE_BITS) - 1)).astype(np.intp)
+        one, two = self.stored = [table.take(slots, mode="clip") for table, slots in zip(self.tables, self.slots, strict=True)]
         self.trusts = one & _SURE, two & _SURE
         self.one, self.two = one >> 3, two >> 3
-        self.state = ((self.trusts[1] << 3 | self.trusts[0]) << 1) + (self.one == self.two)
+        self.state = ((self.trusts[1] << 4 | self.trusts[0] << 1) + (self.one == self.two)).astype(np.intp)
         share = self.right[:, :2] / self.right.sum(axis=1, keepdims=True)
-        weights = (share * ((1 << _WEIGHT_BITS) - 2)).astype(np.int64) << _FREQUENCY_BITS
-        self.room_two, self.room_one = weights[:, 0][self.state], weights[:, 1][self.state]
-        self.weight_zero = (1 << _WEIGHT_BITS) - (self.room_one + self.room_two >> _FREQUENCY_BITS)
+        weights = (share * ((1 << _WEIGHT_BITS) - 2)).astype(np.int32)
+        self.room_two, self.room_one, self.weight_zero = (x.take(self.state, mode="clip") for x in (
+            weights[:, 0] << _FREQUENCY_BITS, weights[:, 1] << _FREQUENCY_BITS,
+            (1 << _WEIGHT_BITS) - weights.sum(axis=1, dtype=np.int32)))
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each lane's id in the mixed distribution."""
-        start = (self.weight_zero * self.starts[ids] + self.room_one * (self.one < ids)
+        at = ids.astype(np.intp)
+        start = (self.weight_zero * self.starts.take(at, mode="clip") + self.room_one * (self.one < ids)
                  + self.room_two * (self.two < ids))
-        return start, (self.weight_zero * self.sizes[ids] + self.room_one * (self.one == ids)
+        return start, (self.weight_zero * self.sizes.take(at, mode="clip") + self.room_one * (self.one == ids)
                        + self.room_two * (self.two == ids))
 
     def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids in whose intervals the places lie, with these intervals."""
-        ids = np.full(len(at), -1, dtype=np.int64)
-        for guess in (self.one, self.two):
-            start, size = self.interval(guess)
-            past = at - start
-            np.copyto(ids, guess, where=(past >= 0) & (past < size))
-            at_end = past >= size
-            if guess is self.one:
-                below = self.room_one * at_end
-            else:
-                below += self.room_two * at_end
-        left = np.flatnonzero(ids < 0)
-        place = (at[left] - below[left]) // self.weight_zero[left]
-        ids[left] = np.searchsorted(self.ends, place, side="right")
-        return ids, *self.interval(ids)
+        start, size = self.interval(self.one)
+        start_two, size_two = self.interval(self.two)
+        past, past_two = at >= start + size, at >= start_two + size_two
+        is_two = (at >= start_two) & ~past_two
+        neither = np.flatnonzero(~is_two & ((at < start) | past))
+        ids = np.where(is_two, self.two, self.one)
+        np.copyto(start, start_two, where=is_two)
+        np.copyto(size, size_two, where=is_two)
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.symbols, dtype=np.int32), self.sizes)
+        # All other ids have their order-0 intervals, moved by the room of the guesses below them.
+        below = (self.room_one * past + self.room_two * past_two)[neither]
+        weight = self.weight_zero[neither]
+        found = self.owners[(at[neither] - below) // weight]
+        ids[neither] = found
+        start[neither] = weight * self.starts[found] + below
+        size[neither] = weight * self.sizes[found]
+        return ids, start, size
 
     def update(self, ids: np.ndarray) -> None:
         hits = self.one == ids, self.two == ids
-        outcome = self.state * 3 + (2 - hits[0]) * ~hits[1]
+        outcome = self.state * 3 + (2 - hits[0].view(np.int8)) * ~hits[1]
         self.right += np.bincount(outcome, minlength=self.right.size).reshape(self.right.shape)
         new = ids << 3
         for table, slots, old, trust, hit in zip(self.tables, self.slots, self.stored, self.trusts, hits, strict=True):
-            event = trust + (_SURE + 1) * hit
+            event = (trust + (_SURE + 1) * hit.view(np.int8)).astype(np.intp)
             table[slots] = np.where(_KEEPS[event], old - trust, new) + _NEXT_TRUST[event]
         self.fresh.append(ids)
         self.seen += len(ids)
@@ -159,7 +167,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     """A self-contained block of ids (at least one)."""
     n, top = len(ids), int(ids.max())
     lanes, steps = _lanes(n)
-    table = np.zeros(lanes * steps, dtype=np.int64)
+    table = np.zeros(lanes * steps, dtype=np.int32)
     table[:n] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)  # a row holds what is coded in one step
     model = _Model(lanes, top + 1)
@@ -175,12 +183,12 @@ def encode_block(ids: np.ndarray) -> bytes:
         low[:now], span[:now] = _shrink(low[:now], span[:now], *model.interval(column))
         out = _settle(low[:now], span[:now])
         words.append((low[out] >> np.uint64(32)).astype("<u4"))
-        owners.append(out)
+        owners.append(out.astype(np.uint16))
         low[out] <<= np.uint64(32)
         model.update(column)
     for shift in (32, 0):  # what is left of each lane
         words.append(((low >> np.uint64(shift)) & _LOW).astype("<u4"))
-        owners.append(np.arange(lanes))
+        owners.append(np.arange(lanes, dtype=np.uint16))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     data = (np.bincount(owner, minlength=lanes).astype("<u4").tobytes()
@@ -200,7 +208,7 @@ def decode_block(head: bytes, data: bytes) -> np.ndarray:
     at = np.cumsum(sizes) - sizes
     code = (words[at] << np.uint64(32)) | words[at + 1]
     at += 2
-    table = np.zeros((steps, lanes), dtype=np.int64)
+    table = np.zeros((steps, lanes), dtype=np.int32)
     model = _Model(lanes, top + 1)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     rest = n - (lanes - 1) * steps
@@ -210,7 +218,7 @@ def decode_block(head: bytes, data: bytes) -> np.ndarray:
         now = lanes - (step >= rest)
         model.predict()
         part = span[:now] >> np.uint64(_TOTAL_BITS)
-        place = np.minimum((code[:now] - low[:now]) // part, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int64)
+        place = np.minimum((code[:now] - low[:now]) // part, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int32)
         column, *interval = model.find(place)
         low[:now], span[:now] = _shrink(low[:now], span[:now], *interval)
         out = _settle(low[:now], span[:now])
@@ -251,8 +259,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
                 waiting, held = [every[cut:]], held - cut
 
             for batch in batches:
-                for piece in pieces(batch.column("text")):
-                    found, sizes = encoder.encode(text_list(batch.column("text")[piece]))
+                for piece in pieces(batch.column("text"), ENCODED_BYTES):
+                    found, sizes = encoder.encode(batch.column("text")[piece])
                     waiting.append(np.insert(found, np.cumsum(sizes), end_id))
                     held += len(waiting[-1])
                     lengths.append(sizes + 1)

@@ -1,14 +1,15 @@
 """Tokenize whole texts through a memory of text parts already seen.
 
 Byte-pair encoders cut a text at white space before they merge anything, so a part that begins at a
-space gets the same ids in every text.  Each worker keeps the ids of the parts it has seen and runs the
-tokenizer over new parts only; the ids of a text are then gathered with numpy.
+space gets the same ids in every text.  Most also cut it where a word meets punctuation, so "word," is no new
+part if "word" and "," are known.  Each worker keeps the ids of the parts it has seen and runs the tokenizer over
+new parts only; the ids of a text are then gathered with numpy.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,6 +17,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from .words import text_buffer
+
+#: Bytes of text to encode at once; a part is looked up once in them, however often it occurs.
+ENCODED_BYTES = 1 << 20
 #: Parts remembered by a worker; beyond that it forgets those used only once.
 MEMORY_PARTS = 600_000
 #: Stands between parts that are encoded together if ids don't show where spaces were; parts that contain it
@@ -24,8 +29,13 @@ _MARK = "\x01"
 #: A space at the front of a token, as byte-level vocabularies write it.
 _SPACE = "\u0120"
 _TOGETHER = 64
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_SPACE_RUN = re.compile(r" \s")
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+#: First bytes of characters that are no white space, but for those in ``_WIDE_SPACES``.
+_VISIBLE = np.arange(256) > 0x20
+_VISIBLE[0x7F] = False
+#: White space beyond ASCII in UTF-8, by number of bytes.
+_WIDE_SPACES = {n: [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x10000))
+                    if c.isspace() and len(c.encode()) == n] for n in (2, 3)}
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -78,16 +88,21 @@ class PartMemory:
         self._ids[used:used + more] = np.concatenate(encoded)
         self._ends = np.concatenate([self._ends, used + np.cumsum(sizes)])
 
-    def lookup(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and where in it the ids of each part begin and how many they are."""
+    def lookup(self, parts: list[str], uses: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it the ids of each part begin and how many they are.
+
+        With ``uses``, numbers of parts in the list, the answer is for each of these uses.
+        """
         if len(self._codes) > self._memory:
             self._forget()
         codes = np.fromiter(map(self._codes.__getitem__, parts), np.int64, len(parts))
         if self._codes.new:
             self._learn()
-        uses = np.bincount(codes, minlength=len(self._codes))
-        uses[:len(self._uses)] += self._uses
-        self._uses = uses
+        if uses is not None:
+            codes = codes[uses]
+        counts = np.bincount(codes, minlength=len(self._codes))
+        counts[:len(self._uses)] += self._uses
+        self._uses = counts
         return self._ids, self._ends[codes], self._ends[codes + 1] - self._ends[codes]
 
 
@@ -97,22 +112,55 @@ def gather(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return pool[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
 
 
+def _before_words(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes are spaces that a character other than white space follows in the same text."""
+    spaces = np.flatnonzero(raw[:-1] == 0x20)
+    spaces = spaces[_VISIBLE[raw[spaces + 1]]]
+    wide = spaces[raw[spaces + 1] >= 0x80]
+    first, second, third = (np.append(raw, np.zeros(2, np.uint8))[wide + i].astype(np.int64) for i in (1, 2, 3))
+    two = first << 8 | second
+    found = np.zeros(len(raw), dtype=bool)
+    found[spaces] = True
+    found[wide[np.isin(two, _WIDE_SPACES[2]) | np.isin(two << 8 | third, _WIDE_SPACES[3])]] = False
+    found[offsets[1:][np.diff(offsets) > 0] - 1] = False
+    return found
+
+
 class TextEncoder:
     """Ids of whole texts, equal to those of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str, memory: int = MEMORY_PARTS):
         self._tokenizer = Tokenizer.from_file(path)
-        self._parts = PartMemory(self._encode_parts, memory)
+        self._parts = PartMemory(self._encode_new, memory)
         mark = self._encode([f" {_MARK}"])[0]
         self._mark, self._mark_length = mark[-1], len(mark)
         names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         opens = np.array([(name or "").startswith(_SPACE) for name in names])
-        self._opens = opens if opens[self._encode([" a"])[0][0]] else None
+        letter = self._encode([" a"])[0]
+        self._opens, self._letter_length = opens if opens[letter[0]] else None, len(letter)
+        self._stops = self._word_ends()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.asarray(e.ids, dtype=np.uint32)
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ends(self) -> np.ndarray:
+        """Bytes before which a text can be cut if an ASCII letter precedes them.
+
+        Apostrophes are not among them, nor what follows a letter within a special token.
+        """
+        splitter = self._tokenizer.pre_tokenizer
+        stops = {c for c in string.punctuation + "\n" if splitter and c != "'"
+                 and splitter.pre_tokenize_str(f"a{c}")[0][0] == splitter.pre_tokenize_str("a")[0][0]}
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            stops -= {after for c, after in zip(token.content, token.content[1:]) if c in string.ascii_letters}
+        return np.isin(np.arange(256), [ord(c) for c in stops])
+
+    def _encode_new(self, parts: list[str]) -> list[np.ndarray]:
+        """Ids of parts that begin with a space or follow a letter."""
+        ids = self._encode_parts([part[1:] if part[0] == " " else f"a{part}" for part in parts])
+        return [x if part[0] == " " else x[self._letter_length:] for part, x in zip(parts, ids, strict=True)]
+
     def _encode_parts(self, parts: list[str]) -> list[np.ndarray]:
         """Ids of parts that follow a space, many encoded in one call.
 
@@ -137,23 +185,29 @@ class TextEncoder:
             out += [ids[b:e] for b, e in zip(begins, ends, strict=True)]
         return out
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and the number of ids of each text."""
-        heads, parts, counts = [], [], np.zeros(len(texts), dtype=np.int64)
-        for i, text in enumerate(texts):
-            own = _BEFORE_WORD.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-            heads.append(own[0])
-            parts += own[1:]
-            counts[i] = len(own) - 1
-        pool, begins, sizes = self._parts.lookup(parts)
-        first = self._encode(heads)  # no space stands before these
-        first_sizes = np.fromiter(map(len, first), np.int64, len(first))
-        before = np.cumsum(counts) - counts
-        all_sizes = np.insert(sizes, before, first_sizes)
-        all_begins = np.insert(begins, before, len(pool) + np.cumsum(first_sizes) - first_sizes)
-        ids = gather(np.concatenate([pool, *first]), all_begins, all_sizes)
-        ends = np.concatenate([[0], np.cumsum(all_sizes)])[np.cumsum(counts + 1)]
-        return ids, np.diff(ends, prepend=0)
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and the number of ids of each text; NULL counts as empty."""
+        raw, offsets = text_buffer(pa.array(texts, pa.large_string()))
+        if not len(raw):
+            return np.zeros(0, dtype=np.uint32), np.zeros(len(texts), dtype=np.int64)
+        cuts = _before_words(raw, offsets)
+        heads = np.zeros(len(raw), dtype=bool)  # no space stands before these
+        heads[offsets[:-1][np.diff(offsets) > 0]] = True
+        heads &= ~cuts
+        cuts[1:] |= _LETTER[raw[:-1]] & self._stops[raw[1:]]
+        at = np.flatnonzero(cuts | heads)
+        parts = pa.Array.from_buffers(pa.large_string(), len(at), [
+            None, pa.py_buffer(np.append(at, len(raw))), pa.py_buffer(np.ascontiguousarray(raw))])
+        head = heads[at]
+        known = parts.filter(pa.array(~head)).dictionary_encode()
+        begins, sizes = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        pool, begins[~head], sizes[~head] = self._parts.lookup(known.dictionary.to_numpy(False).tolist(),
+                                                                 known.indices.to_numpy())
+        first = self._encode(parts.filter(pa.array(head)).to_pylist())
+        sizes[head] = first_sizes = np.fromiter(map(len, first), np.int64, len(first))
+        begins[head] = len(pool) + np.cumsum(first_sizes) - first_sizes
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(at, offsets)]
+        return gather(np.concatenate([pool, *first]), begins, sizes), np.diff(ends)
 
 
 @lru_cache(maxsize=2)
