@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.files import read_table
 from .storage import stored
-from .tokens import text_encoder, text_list, vocabulary
+from .tokens import ENCODED_BYTES, text_encoder, vocabulary
 from .words import pieces as text_slices
 
 VOCABULARY = "word_bpe_49k.json"
@@ -146,8 +146,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     """Pieces of at most ``capacity`` ids: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``."""
     def cut(batches):
         for batch in batches:
-            for rows in text_slices(batch.column("text")):
-                ids, sizes = text_encoder(tokenizer).encode(text_list(batch.column("text")[rows]))
+            for rows in text_slices(batch.column("text"), ENCODED_BYTES):
+                ids, sizes = text_encoder(tokenizer).encode(batch.column("text")[rows])
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
                 sizes = sizes + 1
                 number = -(-sizes // capacity)
